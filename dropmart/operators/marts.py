@@ -56,9 +56,13 @@ def store_cities(store: DataFrame, keep_unmatched: bool = False) -> DataFrame:
     return store.select("store_id", derive("store_address").alias("city"))
 
 
-def store_rows(tables: Tables, keep_unmatched: bool = False) -> DataFrame:
-    """Header rows with their order's financials, city and creation-day parts."""
-    headers = tables.orders.select(*_HEADER_COLUMNS)
+def store_rows(tables: Tables, keep_unmatched: bool = False, headers: DataFrame | None = None) -> DataFrame:
+    """Header rows with their order's financials, city and creation-day parts.
+
+    ``headers`` limits the rows to a subset of ``tables.orders`` (financials
+    still use every header and line of each order in ``tables``).
+    """
+    headers = (tables.orders if headers is None else headers).select(*_HEADER_COLUMNS)
     financials = order_financials(tables.orders, tables.order_item)
     stores = store_cities(tables.store, keep_unmatched)
     if keep_unmatched:

@@ -25,7 +25,7 @@ from dropmart.operators import marts
 from dropmart.operators.joins import fits_broadcast
 from dropmart.operators.merge import batch_order_ids, merge_entity, merge_lines, merge_orders
 from dropmart.operators.normalize import normalize_table
-from dropmart.schemas import MART_ORDERS_SCHEMA, NORMALIZED_SCHEMAS
+from dropmart.schemas import MART_ITEMS_SCHEMA, MART_ORDERS_SCHEMA, NORMALIZED_SCHEMAS
 from dropmart.sources.storage import overwrite_partitions, write_table
 from dropmart.sources.tables import Tables, read_table
 
@@ -46,13 +46,15 @@ def read_state(spark: SparkSession, state: str) -> Tables:
     return Tables(orders=frames["orders"], order_item=frames["order_item"], store=frames["store"], item=empty_items)
 
 
+def read_day_partitioned(spark: SparkSession, path: str, mart: str = "mart_orders") -> DataFrame:
+    """A mart stored by day partitions, with its declared types and column order."""
+    schema = MART_ORDERS_SCHEMA if mart == "mart_orders" else MART_ITEMS_SCHEMA
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
+
 def read_state_mart(spark: SparkSession, state: str) -> DataFrame:
     """The stored daily store mart with its declared types and column order."""
-    return (
-        spark.read.schema(MART_ORDERS_SCHEMA)
-        .parquet(_path(state, "mart_orders"))
-        .select(*MART_ORDERS_SCHEMA.fieldNames())
-    )
+    return read_day_partitioned(spark, _path(state, "mart_orders"))
 
 
 def initialize_state(spark: SparkSession, tables: Tables, state: str) -> None:
@@ -103,27 +105,46 @@ def affected_days(current: Tables, merged: Tables, batch: DataFrame) -> DataFram
     return reduce(lambda a, b: a.unionByName(b), [_days_of(s) for s in sources]).distinct()
 
 
-def refresh_days(spark: SparkSession, tables: Tables, days: DataFrame, mart_path: str) -> None:
-    """Recompute the daily store mart for ``days`` only and overwrite just those partitions."""
-    day_headers = _on_days(tables.orders.withColumns(day_parts("created_at")), days, "left_semi")
+def day_rows(tables: Tables, days: DataFrame, mart: str = "mart_orders") -> DataFrame:
+    """Rows of the daily store or item mart for ``days`` only, computed from ``tables``.
+
+    Only headers created on those days feed rows; their orders' other headers
+    and lines still count where the mart's joins use them.
+    """
+    day_headers = _on_days(tables.orders.withColumns(day_parts("created_at")), days, "left_semi").drop(
+        *DAY_PARTITIONS
+    )
     touched = day_headers.select("order_id").distinct()
+    lines = tables.order_item.join(touched, "order_id", "left_semi")
+    if mart == "mart_items":
+        scoped = Tables(orders=day_headers, order_item=lines, store=tables.store, item=tables.item)
+        return marts.item_measures(marts.item_rows(scoped), marts.DAY_STORE_KEYS + marts.ITEM_KEYS)
     scoped = Tables(
         orders=tables.orders.join(touched, "order_id", "left_semi"),
-        order_item=tables.order_item.join(touched, "order_id", "left_semi"),
+        order_item=lines,
         store=tables.store,
         item=tables.item,
     )
-    rows = marts.store_measures(
-        marts.store_rows(scoped, headers=day_headers.drop(*DAY_PARTITIONS)), marts.DAY_STORE_KEYS
-    ).checkpoint()
+    return marts.store_measures(marts.store_rows(scoped, headers=day_headers), marts.DAY_STORE_KEYS)
+
+
+MART_SCHEMAS = {"mart_orders": MART_ORDERS_SCHEMA, "mart_items": MART_ITEMS_SCHEMA}
+
+
+def refresh_days(
+    spark: SparkSession, tables: Tables, days: DataFrame, mart_path: str, mart: str = "mart_orders"
+) -> None:
+    """Recompute a daily mart for ``days`` only and overwrite just those partitions."""
+    rows = day_rows(tables, days, mart).checkpoint()
     overwrite_partitions(rows, mart_path, DAY_PARTITIONS)
     # Days left without rows: replace their partitions with empty ones. There
     # are at most as many as affected days, a calendar-bounded set.
     vanished = _on_days(days, rows.select(*DAY_PARTITIONS).distinct(), "left_anti").collect()
-    data_schema = [f for f in MART_ORDERS_SCHEMA.fields if f.name not in DAY_PARTITIONS]
+    schema = MART_SCHEMAS[mart]
+    data_columns = [f.name for f in schema.fields if f.name not in DAY_PARTITIONS]
     for day in vanished:
         parts = "/".join(f"{k}={NULL_PARTITION if day[k] is None else day[k]}" for k in DAY_PARTITIONS)
-        empty = spark.createDataFrame([], MART_ORDERS_SCHEMA).select(*[f.name for f in data_schema])
+        empty = spark.createDataFrame([], schema).select(*data_columns)
         write_table(empty, f"{mart_path.rstrip('/')}/{parts}")
 
 

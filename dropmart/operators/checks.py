@@ -149,26 +149,46 @@ def _rule_table(df: DataFrame, conds: list[tuple[str, Column]], label: str, valu
 def export_null_profile(export: DataFrame) -> DataFrame:
     """Per load column: NULL rows (NaN counts as NULL), all rows and distinct non-NULL values.
 
-    One aggregation pass; Spark expands the 25 distinct counts into one
-    (column, value) aggregation that deduplicates before shuffling.
+    The export is unpivoted into (column, value) pairs, with each value
+    rendered as its exact text form, and aggregated twice: per (column,
+    value), which collapses repeats before the shuffle, then per column.
+    Every column has a seed row, so all 25 rows appear even for an empty
+    export.
     """
-    columns = [c for c in EXPORT_COLUMNS]
-    aggs = [F.count(F.lit(1)).alias("total_rows")]
-    for i, c in enumerate(columns):
-        aggs.append(F.count_if(_is_missing(export, c)).alias(f"n{i}"))
-        value = F.when(~_is_missing(export, c), F.col(c))
-        aggs.append(F.count_distinct(value).alias(f"d{i}"))
-    totals = export.agg(*aggs)
-    structs = [
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.col(f"n{i}").cast("bigint").alias("null_rows"),
+    columns = list(EXPORT_COLUMNS)
+    pairs = F.array(
+        *[
+            F.struct(
+                F.lit(i).alias("column_index"),
+                F.when(~_is_missing(export, c), F.col(c)).cast("string").alias("value"),
+            )
+            for i, c in enumerate(columns)
+        ]
+    )
+    seeds = export.sparkSession.createDataFrame(
+        [(i, None, 0) for i in range(len(columns))], "column_index int, value string, rows bigint"
+    )
+    per_value = (
+        export.select(F.inline(pairs))
+        .groupBy("column_index", "value")
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .unionByName(seeds)
+    )
+    names = F.array(*[F.lit(c) for c in columns])
+    return (
+        per_value.groupBy("column_index")
+        .agg(
+            F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("rows"))), F.lit(0)).alias("null_rows"),
+            F.sum("rows").alias("total_rows"),
+            F.count("value").alias("distinct_values"),
+        )
+        .select(
+            F.element_at(names, F.col("column_index") + 1).alias("column_name"),
+            F.col("null_rows").cast("bigint").alias("null_rows"),
             F.col("total_rows").cast("bigint").alias("total_rows"),
-            F.col(f"d{i}").cast("bigint").alias("distinct_values"),
+            F.col("distinct_values").cast("bigint").alias("distinct_values"),
         )
-        for i, c in enumerate(columns)
-    ]
-    return totals.select(F.inline(F.array(*structs)))
+    )
 
 
 def export_duplicate_report(export: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from dropmart.operators.joins import fits_broadcast
 from dropmart.operators.merge import batch_order_ids, merge_entity, merge_lines, merge_orders
 from dropmart.operators.normalize import normalize_table
 from dropmart.schemas import MART_ITEMS_SCHEMA, MART_ORDERS_SCHEMA, NORMALIZED_SCHEMAS
-from dropmart.sources.storage import overwrite_partitions, write_table
+from dropmart.sources.storage import materialize, new_run_folder, overwrite_partitions, write_table
 from dropmart.sources.tables import Tables, read_table
 
 DAY_PARTITIONS = ("year", "month", "day")
@@ -78,10 +78,24 @@ def _days_of(headers: DataFrame) -> DataFrame:
 
 
 def _changed_order_ids(old: DataFrame, new: DataFrame, ids: DataFrame) -> DataFrame:
-    """Order ids (among ``ids``) whose rows differ as multisets between ``old`` and ``new``."""
-    before = old.join(ids, "order_id", "left_semi")
-    after = new.join(ids, "order_id", "left_semi")
-    return before.exceptAll(after).unionByName(after.exceptAll(before)).select("order_id")
+    """Order ids (among ``ids``) whose rows differ as multisets between ``old`` and ``new``.
+
+    Both sides are counted per distinct row and full-outer joined on every
+    column (NULL matching NULL); a row whose counts differ marks its order.
+    """
+    columns = old.columns
+    before = old.join(ids, "order_id", "left_semi").groupBy(*columns).agg(F.count(F.lit(1)).alias("before"))
+    after = (
+        new.select(*columns).join(ids, "order_id", "left_semi").groupBy(*columns).agg(F.count(F.lit(1)).alias("after"))
+    )
+    b, a = before.alias("b"), after.alias("a")
+    on = [F.col(f"b.{c}").eqNullSafe(F.col(f"a.{c}")) for c in columns]
+    differing = F.coalesce(F.col("b.before"), F.lit(0)) != F.coalesce(F.col("a.after"), F.lit(0))
+    return (
+        b.join(a, on, "full")
+        .where(differing)
+        .select(F.coalesce(F.col("b.order_id"), F.col("a.order_id")).alias("order_id"))
+    )
 
 
 def affected_days(current: Tables, merged: Tables, batch: DataFrame) -> DataFrame:
@@ -132,15 +146,25 @@ MART_SCHEMAS = {"mart_orders": MART_ORDERS_SCHEMA, "mart_items": MART_ITEMS_SCHE
 
 
 def refresh_days(
-    spark: SparkSession, tables: Tables, days: DataFrame, mart_path: str, mart: str = "mart_orders"
+    spark: SparkSession,
+    tables: Tables,
+    days: DataFrame,
+    mart_path: str,
+    mart: str = "mart_orders",
+    staging: str | None = None,
 ) -> None:
-    """Recompute a daily mart for ``days`` only and overwrite just those partitions."""
-    rows = day_rows(tables, days, mart).checkpoint()
+    """Recompute a daily mart for ``days`` only and overwrite just those partitions.
+
+    The recomputed rows are first stored under ``staging`` (by default a
+    fresh folder under the shared checkpoint folder).
+    """
+    schema = MART_SCHEMAS[mart]
+    staging = staging or f"{new_run_folder(spark, 'mart-days')}/{mart}"
+    rows = materialize(day_rows(tables, days, mart), staging)
     overwrite_partitions(rows, mart_path, DAY_PARTITIONS)
     # Days left without rows: replace their partitions with empty ones. There
     # are at most as many as affected days, a calendar-bounded set.
     vanished = _on_days(days, rows.select(*DAY_PARTITIONS).distinct(), "left_anti").collect()
-    schema = MART_SCHEMAS[mart]
     data_columns = [f.name for f in schema.fields if f.name not in DAY_PARTITIONS]
     for day in vanished:
         parts = "/".join(f"{k}={NULL_PARTITION if day[k] is None else day[k]}" for k in DAY_PARTITIONS)
@@ -152,17 +176,18 @@ def refresh_incremental(spark: SparkSession, state: str, batch: DataFrame) -> Da
     """Merge ``batch`` into the state folder and refresh only the affected mart days.
 
     Returns the stored mart after the refresh. The merged tables and the
-    affected days are checkpointed before the state tables are overwritten,
-    so no plan reads a table while it is being replaced.
+    affected days are first written to a fresh folder under the shared
+    checkpoint folder, so no plan reads a state table while it is replaced.
     """
+    staging = new_run_folder(spark, "incremental-staging")
     current = read_state(spark, state)
     merged = Tables(
-        orders=merge_orders(current.orders, batch).checkpoint(),
-        order_item=merge_lines(current.order_item, batch).checkpoint(),
-        store=merge_entity(current.store, batch, "store").checkpoint(),
+        orders=materialize(merge_orders(current.orders, batch), f"{staging}/orders"),
+        order_item=materialize(merge_lines(current.order_item, batch), f"{staging}/order_item"),
+        store=materialize(merge_entity(current.store, batch, "store"), f"{staging}/store"),
         item=current.item,
     )
-    days = affected_days(current, merged, batch).checkpoint()
+    days = materialize(affected_days(current, merged, batch), f"{staging}/days")
     for name in STATE_TABLES:
         write_table(getattr(merged, name), _path(state, name))
     refresh_days(spark, read_state(spark, state), days, _path(state, "mart_orders"))

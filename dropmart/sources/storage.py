@@ -45,6 +45,16 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
     writer.parquet(path)
 
 
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` and return the stored table, cutting its lineage.
+
+    Later plans read the stored files instead of recomputing ``df`` or
+    holding on to the tables it was derived from.
+    """
+    write_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...]) -> None:
     """Replace only the partitions of ``path`` that ``df`` has rows for."""
     (

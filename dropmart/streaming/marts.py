@@ -31,7 +31,7 @@ from dropmart.functions.calendar import day_parts
 from dropmart.operators.normalize import normalize_table
 from dropmart.plans.incremental import refresh_days
 from dropmart.schemas import DEDUPLICATED_TABLES, MART_TABLES, NORMALIZED_SCHEMAS
-from dropmart.sources.storage import write_table
+from dropmart.sources.storage import materialize, write_table
 from dropmart.sources.tables import Tables
 from dropmart.streaming.ingest import read_export_stream
 
@@ -93,9 +93,13 @@ def process_batch(
     try:
         _stage(batch, batch_id, target)
         tables = staged_tables(spark, target)
-        days = batch_days(spark, target, batch, batch_id, tables).checkpoint()
+        days = materialize(
+            batch_days(spark, target, batch, batch_id, tables),
+            f"{target.rstrip('/')}/staged/days/{BATCH_COLUMN}={batch_id}",
+        )
         for mart in marts:
-            refresh_days(spark, tables, days, f"{target.rstrip('/')}/{mart}", mart)
+            staging = f"{target.rstrip('/')}/staged/{mart}_rows/{BATCH_COLUMN}={batch_id}"
+            refresh_days(spark, tables, days, f"{target.rstrip('/')}/{mart}", mart, staging)
     finally:
         batch.unpersist()
 

@@ -183,6 +183,10 @@ def customer_order_summary(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.customer_order_summary(read_loaded(spark, folder).orders)
 
 
+def delivery_duration_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.delivery_duration_profile(read_loaded(spark, folder).orders)
+
+
 def late_rows_report(spark: SparkSession, folder: str) -> DataFrame:
     return merge.late_rows_report(_export(spark, folder), read_loaded(spark, folder).orders)
 

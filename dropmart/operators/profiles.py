@@ -144,3 +144,31 @@ def courier_changes(orders: DataFrame) -> DataFrame:
         F.count_if(F.col("couriers") >= 2).alias("orders_with_change"),
         F.sum(changes).cast("bigint").alias("courier_changes"),
     )
+
+
+def delivery_duration_profile(orders: DataFrame) -> DataFrame:
+    """Delivery time per store and creation day.
+
+    Over header rows with both a creation and a delivery time, per (year,
+    month, day, store_id): delivered_rows, distinct orders, early_rows
+    (delivered before created, an inconsistent timeline, left out of the
+    minutes) and the exact median and 90th percentile of whole minutes from
+    creation to delivery, linearly interpolated, to one decimal place. The
+    percentile state per group is a map of distinct minute values, so it stays
+    small however many orders a store has.
+    """
+    timed = orders.where(F.col("created_at").isNotNull() & F.col("delivered_at").isNotNull())
+    minutes = F.timestamp_diff("MINUTE", F.col("created_at"), F.col("delivered_at"))
+    on_time = F.when(F.col("delivered_at") >= F.col("created_at"), minutes)
+    return (
+        timed.withColumns(day_parts("created_at"))
+        .withColumn("minutes", on_time)
+        .groupBy("year", "month", "day", "store_id")
+        .agg(
+            F.count(F.lit(1)).alias("delivered_rows"),
+            F.count_distinct(F.col("order_id")).alias("orders"),
+            F.count_if(F.col("delivered_at") < F.col("created_at")).alias("early_rows"),
+            F.round(F.percentile("minutes", F.lit(0.5)), 1).cast("decimal(10,1)").alias("median_minutes"),
+            F.round(F.percentile("minutes", F.lit(0.9)), 1).cast("decimal(10,1)").alias("p90_minutes"),
+        )
+    )

@@ -243,6 +243,13 @@ def refresh_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.refresh_end_to_end(spark, export_path(folder), new_run_folder(spark, "refresh_end_to_end"))
 
 
+def create_tables_if_absent(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the six normalized tables, then declare all eight tables without touching stored data."""
+    target = new_run_folder(spark, "create_tables_if_absent")
+    jobs.load_normalized(spark, export_path(folder), target)
+    return jobs.create_tables_if_absent(spark, target, prefix=f"{target.rsplit('-', 1)[-1][:12]}_")
+
+
 def write_marts_partitioned(spark: SparkSession, folder: str) -> DataFrame:
     target = new_run_folder(spark, "write_marts_partitioned")
     return jobs.write_marts_partitioned(spark, read_loaded(spark, folder), target)

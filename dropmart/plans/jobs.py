@@ -15,11 +15,19 @@ from pyspark.sql import functions as F
 from dropmart.operators import marts
 from dropmart.operators.normalize import normalize
 from dropmart.schemas import (
+    MART_ITEMS_DDL,
     MART_ITEMS_SCHEMA,
+    MART_ORDERS_DDL,
     MART_ORDERS_SCHEMA,
     MART_TABLES,
     NORMALIZED_SCHEMAS,
     NORMALIZED_TABLES,
+    DRIVERS_DDL,
+    ITEM_DDL,
+    ORDER_ITEM_DDL,
+    ORDERS_DDL,
+    STORE_DDL,
+    USERS_DDL,
 )
 from dropmart.sources.export import read_export
 from dropmart.sources.storage import row_counts, write_table
@@ -100,3 +108,43 @@ def write_marts_partitioned(spark: SparkSession, tables: Tables, target: str) ->
     """Write both marts partitioned by year and month and list the stored partitions."""
     write_marts(tables, target)
     return mart_partition_counts(spark, target)
+
+
+TABLE_DDL = {
+    "users": USERS_DDL,
+    "drivers": DRIVERS_DDL,
+    "store": STORE_DDL,
+    "item": ITEM_DDL,
+    "orders": ORDERS_DDL,
+    "order_item": ORDER_ITEM_DDL,
+    "mart_orders": MART_ORDERS_DDL,
+    "mart_items": MART_ITEMS_DDL,
+}
+
+
+def create_tables_if_absent(spark: SparkSession, target: str, prefix: str = "") -> DataFrame:
+    """Declare the eight typed tables over ``target/<name>``, keeping any data already there.
+
+    Each table is registered in the session catalog as ``<prefix><name>``
+    with ``CREATE TABLE IF NOT EXISTS ... USING parquet LOCATION``. Mart
+    partitions (``year=``/``month=`` folders written by the jobs) are found
+    from the folder layout when read, so the catalog holds no partition list
+    that could go stale. Nothing is written or removed: existing tables keep
+    their rows and missing ones read as empty. Returns (table_name,
+    row_count) per table.
+    """
+    frames = []
+    for name, ddl in TABLE_DDL.items():
+        location = f"{target.rstrip('/')}/{name}".replace("'", "\\'")
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {prefix}{name} ({ddl}) USING parquet LOCATION '{location}'"
+        )
+        frames.append(
+            spark.table(f"{prefix}{name}")
+            .agg(F.count(F.lit(1)).alias("row_count"))
+            .select(F.lit(name).alias("table_name"), "row_count")
+        )
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out

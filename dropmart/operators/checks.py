@@ -99,16 +99,20 @@ def unmatched_keys_report(tables: Tables) -> DataFrame:
     Four rows by issue, with rows (repeats included) and distinct orders.
     """
     headers, lines = tables.orders, tables.order_item
+    # The probe sides are reduced to distinct keys first, which collapses a hot
+    # order's many rows before the anti join's shuffle.
+    line_orders = lines.select("order_id").distinct()
+    header_orders = headers.select("order_id").distinct()
     issues = {
-        "header_without_line": headers.join(lines.select("order_id"), "order_id", "left_anti"),
+        "header_without_line": headers.join(line_orders, "order_id", "left_anti"),
         # NULL store ids can never match; they bypass the anti join's shuffle.
         "header_without_store": headers.where(F.col("store_id").isNull()).unionByName(
             headers.where(F.col("store_id").isNotNull()).join(
-                tables.store.select("store_id"), "store_id", "left_anti"
+                tables.store.select("store_id").distinct(), "store_id", "left_anti"
             )
         ),
-        "line_without_header": lines.join(headers.select("order_id"), "order_id", "left_anti"),
-        "line_without_item": lines.join(tables.item.select("item_id"), "item_id", "left_anti"),
+        "line_without_header": lines.join(header_orders, "order_id", "left_anti"),
+        "line_without_item": lines.join(tables.item.select("item_id").distinct(), "item_id", "left_anti"),
     }
     return _union_all(
         [

@@ -75,7 +75,7 @@ def batch_days(spark: SparkSession, target: str, batch: DataFrame, batch_id: int
     ids = batch.where(F.col("order_id").isNotNull()).select("order_id").distinct()
     new_stores = _new_rows(spark, target, batch, "store", batch_id).select("store_id").distinct()
     new_items = _new_rows(spark, target, batch, "item", batch_id).select("item_id").distinct()
-    orders_with_new_items = tables.order_item.join(new_items, "item_id", "left_semi").select("order_id")
+    orders_with_new_items = tables.order_item.join(new_items, "item_id", "left_semi").select("order_id").distinct()
     sources = [
         tables.orders.join(ids, "order_id", "left_semi"),
         tables.orders.join(new_stores, "store_id", "left_semi"),

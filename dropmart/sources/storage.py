@@ -37,8 +37,16 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/dropmart/{purpose}-{uuid.uuid4().hex}"
 
 
+def _clustered(df: DataFrame, partition_by: tuple[str, ...]) -> DataFrame:
+    # Marts are small aggregates; routing each partition's rows to one task
+    # writes one file per partition instead of one per task and partition.
+    return df.repartition(*partition_by)
+
+
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
     """Replace the table at ``path`` with ``df`` (all partitions, not only new ones)."""
+    if partition_by:
+        df = _clustered(df, partition_by)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -58,7 +66,8 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
 def overwrite_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...]) -> None:
     """Replace only the partitions of ``path`` that ``df`` has rows for."""
     (
-        df.write.mode("overwrite")
+        _clustered(df, partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)

@@ -1,4 +1,4 @@
-"""Every query against its DuckDB reference SQL, compared as multisets of rows."""
+"""Every query against its DuckDB SQL statement of the expected result, compared as multisets of rows."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ import duckdb
 import pytest
 
 from dropmart import entrypoints
-from dropmart.reference_sql import available, reference_sql
+from dropmart.expected_sql import available, expected_sql
 
 FOLDERS = ["sf0.01", "odd"]
 NAMES = [n for n in available() if hasattr(entrypoints, n)]
@@ -40,9 +40,9 @@ def folder(request, data_dir):
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_query_matches_reference_sql(spark, folder, name):
+def test_query_matches_expected_sql(spark, folder, name):
     con = duck(folder)
-    expected = con.sql(reference_sql(name))
+    expected = con.sql(expected_sql(name))
     expected_columns, expected_rows = expected.columns, expected.fetchall()
     df = getattr(entrypoints, name)(spark, folder)
     assert df.columns == expected_columns

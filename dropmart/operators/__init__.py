@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame operators: normalization, financials, marts, checks, profiles, merges."""

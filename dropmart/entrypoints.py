@@ -187,6 +187,10 @@ def delivery_duration_profile(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.delivery_duration_profile(read_loaded(spark, folder).orders)
 
 
+def payment_type_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.payment_type_mix(read_loaded(spark, folder).orders)
+
+
 def late_rows_report(spark: SparkSession, folder: str) -> DataFrame:
     return merge.late_rows_report(_export(spark, folder), read_loaded(spark, folder).orders)
 

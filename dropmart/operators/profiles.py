@@ -172,3 +172,22 @@ def delivery_duration_profile(orders: DataFrame) -> DataFrame:
             F.round(F.percentile("minutes", F.lit(0.9)), 1).cast("decimal(10,1)").alias("p90_minutes"),
         )
     )
+
+
+def payment_type_mix(orders: DataFrame) -> DataFrame:
+    """Header rows, orders, deliveries and cancellations per store, creation day and exact payment type.
+
+    Payment types compare exactly, so spelling variants (case, trailing
+    spaces) and NULL show as their own groups; NULL store ids and creation
+    days form groups too.
+    """
+    return (
+        orders.withColumns(day_parts("created_at"))
+        .groupBy("year", "month", "day", "store_id", "payment_type")
+        .agg(
+            F.count(F.lit(1)).alias("header_rows"),
+            F.count_distinct(F.col("order_id")).alias("orders"),
+            F.count("delivered_at").alias("delivered_rows"),
+            F.count("canceled_at").alias("canceled_rows"),
+        )
+    )

@@ -178,6 +178,12 @@ def refresh_incremental(spark: SparkSession, state: str, batch: DataFrame) -> Da
     Returns the stored mart after the refresh. The merged tables and the
     affected days are first written to a fresh folder under the shared
     checkpoint folder, so no plan reads a state table while it is replaced.
+
+    The mart days are refreshed from those staged tables *before* the state
+    tables are replaced. A run that stops at any point can simply be rerun
+    with the same batch: until the state tables are replaced the rerun
+    finds the same changes, and once some are replaced, the mart already
+    holds their effect.
     """
     staging = new_run_folder(spark, "incremental-staging")
     current = read_state(spark, state)
@@ -188,7 +194,7 @@ def refresh_incremental(spark: SparkSession, state: str, batch: DataFrame) -> Da
         item=current.item,
     )
     days = materialize(affected_days(current, merged, batch), f"{staging}/days")
+    refresh_days(spark, merged, days, _path(state, "mart_orders"))
     for name in STATE_TABLES:
         write_table(getattr(merged, name), _path(state, name))
-    refresh_days(spark, read_state(spark, state), days, _path(state, "mart_orders"))
     return read_state_mart(spark, state)

@@ -124,3 +124,26 @@ def test_marts_from_written_tables_equal_in_memory_marts(spark, scratch):
     jobs.load_normalized(spark, export, f"{scratch}/t")
     stored = read_normalized(spark, f"{scratch}/t")
     assert rows_of(marts.mart_items(stored)) == rows_of(marts.mart_items(_edge_tables(spark)))
+
+
+def test_incremental_refresh_rerun_after_partial_state_write(spark, scratch):
+    tables = _edge_tables(spark)
+    rows = export_rows()
+    order2 = [r[:3] + (9,) + r[4:] for r in rows if r[0] == 2]
+    order4 = [r[:7] + (datetime(2025, 1, 5, 10, 0),) + r[8:] for r in rows if r[0] == 4]
+    batch = _batch(spark, order2 + order4)
+    clean = f"{scratch}/clean"
+    incremental.initialize_state(spark, tables, clean)
+    expected = rows_of(incremental.refresh_incremental(spark, clean, batch))
+
+    # A run that refreshed the mart days and replaced the headers, then stopped
+    # before replacing the lines and stores.
+    state = f"{scratch}/state"
+    incremental.initialize_state(spark, tables, state)
+    spark.read.parquet(f"{clean}/mart_orders").write.mode("overwrite").partitionBy("year", "month", "day").parquet(
+        f"{state}/mart_orders"
+    )
+    spark.read.parquet(f"{clean}/orders").write.mode("overwrite").parquet(f"{state}/orders")
+    rerun = incremental.refresh_incremental(spark, state, batch)
+    assert rows_of(rerun) == expected
+    assert rows_of(rerun) == rows_of(marts.mart_orders(incremental.read_state(spark, state)))

@@ -144,32 +144,52 @@ def approx_mart_orders(tables: Tables) -> DataFrame:
 
 
 def item_rows(tables: Tables, keep_unmatched: bool = False) -> DataFrame:
-    """Line rows with their header's store and day, the store's city and the catalog row."""
-    lines = tables.order_item.select(
-        "order_id", "item_id", "item_quantity", "item_price", "item_discount", "item_canceled_quantity"
+    """Per (order, item, header group): line sums weighted by the number of header rows.
+
+    Every line pairs with every header row of its order, so an order's lines
+    count once per header. Instead of emitting those pairs, both sides are
+    aggregated per order first: lines per (order_id, item_id) into exact sums,
+    headers per (order_id, store_id, creation day) into a row count
+    ``header_rows``. Joining the two gives one row per (order, item, header
+    group) whose pair contributions are ``header_rows`` times the line sums,
+    equal in exact arithmetic to summing the pairs. A hot order collapses to a
+    few rows before it is shuffled. Store and catalog rows still repeat a row
+    once per matching dimension row.
+    """
+    canceled = F.col("item_canceled_quantity")
+    lines = tables.order_item.groupBy("order_id", "item_id").agg(
+        F.sum(line_value("item_price", "item_quantity", "item_discount")).alias("value_sum"),
+        F.sum("item_quantity").alias("units_ordered"),
+        F.sum(canceled).alias("units_canceled"),
+        F.count_if(canceled > 0).alias("canceled_lines"),
+    )
+    headers = (
+        tables.orders.withColumns(day_parts("created_at"))
+        .groupBy("order_id", "store_id", "year", "month", "day")
+        .agg(F.count(F.lit(1)).alias("header_rows"))
     )
-    headers = tables.orders.select("order_id", "store_id", "created_at")
     stores = store_cities(tables.store, keep_unmatched)
     catalog = tables.item.select(*ITEM_KEYS)
     if keep_unmatched:
         rows = left_join(lines, headers, "order_id")
+        # A line without a header still counts once, under NULL keys.
+        rows = rows.withColumn("header_rows", F.coalesce(F.col("header_rows"), F.lit(1)))
         rows = join_dimension(rows, stores, "store_id", "left")
-        rows = join_dimension(rows, catalog, "item_id", "left")
-    else:
-        rows = lines.join(headers, "order_id")
-        rows = join_dimension(rows, stores, "store_id", "inner")
-        rows = join_dimension(rows, catalog, "item_id", "inner")
-    return rows.withColumns(day_parts("created_at"))
+        return join_dimension(rows, catalog, "item_id", "left")
+    rows = lines.join(headers, "order_id")
+    rows = join_dimension(rows, stores, "store_id", "inner")
+    return join_dimension(rows, catalog, "item_id", "inner")
 
 
 def item_measures(rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """Aggregate item-mart rows per ``keys`` into the item-mart measures."""
+    """Aggregate weighted item-mart rows per ``keys`` into the item-mart measures."""
+    weight = F.col("header_rows")
     totals = rows.groupBy(*keys).agg(
-        F.sum(line_value("item_price", "item_quantity", "item_discount")).alias("value_sum"),
-        F.sum("item_quantity").alias("units_ordered"),
-        F.sum("item_canceled_quantity").alias("units_canceled"),
+        F.sum(F.col("value_sum") * weight).alias("value_sum"),
+        F.sum(F.col("units_ordered") * weight).alias("units_ordered"),
+        F.sum(F.col("units_canceled") * weight).alias("units_canceled"),
         F.count_distinct(F.col("order_id")).alias("orders_with_item"),
-        F.count_if(F.col("item_canceled_quantity") > 0).alias("orders_with_item_canceled"),
+        F.sum(F.col("canceled_lines") * weight).alias("orders_with_item_canceled"),
     )
     return totals.select(
         *[F.col(k) for k in keys],
@@ -177,7 +197,7 @@ def item_measures(rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
         F.col("units_ordered").cast("bigint").alias("units_ordered"),
         F.col("units_canceled").cast("bigint").alias("units_canceled"),
         F.col("orders_with_item").cast("bigint").alias("orders_with_item"),
-        F.col("orders_with_item_canceled").cast("bigint").alias("orders_with_item_canceled"),
+        F.coalesce(F.col("orders_with_item_canceled"), F.lit(0)).cast("bigint").alias("orders_with_item_canceled"),
     )
 
 

@@ -33,8 +33,11 @@ DAY_CITY_KEYS = ("year", "month", "day", "city")
 ITEM_KEYS = ("item_id", "item_title", "item_category")
 
 # Relative standard deviation of the approximate distinct counts. At 1% the
-# HyperLogLog++ sketch keeps estimates well inside a 5% error bound, and small
-# counts are near exact.
+# HyperLogLog++ sketch (16,384 registers, about 13 KB per count and group)
+# keeps estimates well inside a 5% error bound at any cardinality, and small
+# counts are near exact. Partial sketches are shuffled once per group and map
+# task, so the sketch path pays off when groups are few and large (months,
+# cities); a larger rsd shrinks the sketches at the cost of accuracy.
 APPROX_RSD = 0.01
 
 _HEADER_COLUMNS = (
@@ -74,9 +77,9 @@ def store_rows(tables: Tables, keep_unmatched: bool = False, headers: DataFrame
     return rows.withColumns(day_parts("created_at"))
 
 
-def _distinct(column: str, approximate: bool) -> Column:
+def _distinct(column: str, approximate: bool, rsd: float = APPROX_RSD) -> Column:
     if approximate:
-        return F.approx_count_distinct(column, APPROX_RSD)
+        return F.approx_count_distinct(column, rsd)
     return F.count_distinct(F.col(column))
 
 
@@ -85,6 +88,7 @@ def store_measures(
     keys: tuple[str, ...],
     approximate: bool = False,
     with_courier_changes: bool = True,
+    rsd: float = APPROX_RSD,
 ) -> DataFrame:
     """Aggregate store-mart rows per ``keys`` into the store-mart measures."""
     both_times = F.col("canceled_at").isNotNull() & F.col("delivered_at").isNotNull()
@@ -93,14 +97,14 @@ def store_measures(
         F.sum("order_turnover").alias("turnover_sum"),
         F.sum("order_revenue").alias("revenue_sum"),
         F.sum("delivery_cost").alias("cost_sum"),
-        _distinct("order_id", approximate).alias("orders_created"),
+        _distinct("order_id", approximate, rsd).alias("orders_created"),
         F.count("delivered_at").alias("orders_delivered"),
         F.count("canceled_at").alias("orders_canceled"),
         F.count_if(both_times).alias("orders_canceled_after_delivery"),
         F.count_if(service_error).alias("orders_canceled_service_error"),
-        _distinct("user_id", approximate).alias("unique_customers"),
+        _distinct("user_id", approximate, rsd).alias("unique_customers"),
         F.count("order_revenue").alias("revenue_rows"),
-        _distinct("driver_id", approximate).alias("active_couriers"),
+        _distinct("driver_id", approximate, rsd).alias("active_couriers"),
     )
     columns = [F.col(k) for k in keys] + [
         round2("turnover_sum").cast("decimal(14,2)").alias("turnover"),
@@ -138,9 +142,13 @@ def city_daily_kpis(tables: Tables) -> DataFrame:
     return store_measures(store_rows(tables), DAY_CITY_KEYS, with_courier_changes=False)
 
 
-def approx_mart_orders(tables: Tables) -> DataFrame:
-    """Daily store mart with HyperLogLog estimates for the three distinct counts."""
-    return store_measures(store_rows(tables), DAY_STORE_KEYS, approximate=True)
+def approx_mart_orders(tables: Tables, rsd: float = APPROX_RSD) -> DataFrame:
+    """Daily store mart with HyperLogLog estimates for the three distinct counts.
+
+    The estimates avoid the exact counts' expand and second shuffle; ``rsd``
+    sets their relative standard deviation.
+    """
+    return store_measures(store_rows(tables), DAY_STORE_KEYS, approximate=True, rsd=rsd)
 
 
 def item_rows(tables: Tables, keep_unmatched: bool = False) -> DataFrame:
@@ -240,12 +248,12 @@ def mart_reconciliation(tables: Tables) -> DataFrame:
     )
 
 
-def approx_unique_customers_by_city(tables: Tables) -> DataFrame:
+def approx_unique_customers_by_city(tables: Tables, rsd: float = APPROX_RSD) -> DataFrame:
     """Estimated distinct customers and exact paired header rows per creation month and city."""
     headers = tables.orders.select("store_id", "user_id", "created_at")
     rows = join_dimension(headers, store_cities(tables.store), "store_id", "inner")
     rows = rows.withColumns({"year": F.year("created_at").cast("int"), "month": F.month("created_at").cast("int")})
     return rows.groupBy("year", "month", "city").agg(
-        F.approx_count_distinct("user_id", APPROX_RSD).cast("bigint").alias("customers"),
+        F.approx_count_distinct("user_id", rsd).cast("bigint").alias("customers"),
         F.count(F.lit(1)).alias("header_rows"),
     )

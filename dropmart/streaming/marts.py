@@ -26,6 +26,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from dropmart.functions.calendar import day_parts
 from dropmart.operators.normalize import normalize_table
@@ -47,7 +48,8 @@ def _staged_path(target: str, name: str) -> str:
 def read_staged(spark: SparkSession, target: str, name: str, before_batch: int | None = None) -> DataFrame:
     """A staged normalized table over all batches (or those before ``before_batch``)."""
     schema = NORMALIZED_SCHEMAS[name]
-    stored = spark.read.parquet(_staged_path(target, name))
+    with_batch = StructType(schema.fields + [StructField(BATCH_COLUMN, LongType(), True)])
+    stored = spark.read.schema(with_batch).parquet(_staged_path(target, name))
     if before_batch is not None:
         stored = stored.where(F.col(BATCH_COLUMN) < before_batch)
     table = stored.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])

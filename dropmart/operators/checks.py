@@ -153,38 +153,50 @@ def _rule_table(df: DataFrame, conds: list[tuple[str, Column]], label: str, valu
 def export_null_profile(export: DataFrame) -> DataFrame:
     """Per load column: NULL rows (NaN counts as NULL), all rows and distinct non-NULL values.
 
-    The export is unpivoted into (column, value) pairs, with each value
-    rendered as its exact text form, and aggregated twice: per (column,
-    value), which collapses repeats before the shuffle, then per column.
-    Every column has a seed row, so all 25 rows appear even for an empty
-    export.
+    The export is unpivoted into (column, value) pairs and aggregated twice:
+    per (column, value), which collapses repeats before the shuffle, then per
+    column. Values keep their types: each pair has one value slot per column
+    type, filled only for its own column, so values compare exactly as
+    stored. Every column has a seed row, so all 25 rows appear even for an
+    empty export.
     """
     columns = list(EXPORT_COLUMNS)
-    pairs = F.array(
-        *[
-            F.struct(
-                F.lit(i).alias("column_index"),
-                F.when(~_is_missing(export, c), F.col(c)).cast("string").alias("value"),
-            )
-            for i, c in enumerate(columns)
-        ]
+    types: list[T.DataType] = []
+    for c in columns:
+        if export.schema[c].dataType not in types:
+            types.append(export.schema[c].dataType)
+    slots = [f"v{i}" for i in range(len(types))]
+
+    def pair(i: int, c: str) -> Column:
+        own = types.index(export.schema[c].dataType)
+        value = F.when(~_is_missing(export, c), F.col(c))
+        return F.struct(
+            F.lit(i).alias("column_index"),
+            *[(value if k == own else F.lit(None)).cast(types[k]).alias(slots[k]) for k in range(len(types))],
+        )
+
+    seed_schema = T.StructType(
+        [T.StructField("column_index", T.IntegerType(), False)]
+        + [T.StructField(slot, dt, True) for slot, dt in zip(slots, types)]
+        + [T.StructField("rows", T.LongType(), False)]
     )
     seeds = export.sparkSession.createDataFrame(
-        [(i, None, 0) for i in range(len(columns))], "column_index int, value string, rows bigint"
+        [(i, *([None] * len(types)), 0) for i in range(len(columns))], seed_schema
     )
     per_value = (
-        export.select(F.inline(pairs))
-        .groupBy("column_index", "value")
+        export.select(F.inline(F.array(*[pair(i, c) for i, c in enumerate(columns)])))
+        .groupBy("column_index", *slots)
         .agg(F.count(F.lit(1)).alias("rows"))
         .unionByName(seeds)
     )
+    present = reduce(lambda a, b: a | b, [F.col(slot).isNotNull() for slot in slots])
     names = F.array(*[F.lit(c) for c in columns])
     return (
         per_value.groupBy("column_index")
         .agg(
-            F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("rows"))), F.lit(0)).alias("null_rows"),
+            F.coalesce(F.sum(F.when(~present, F.col("rows"))), F.lit(0)).alias("null_rows"),
             F.sum("rows").alias("total_rows"),
-            F.count("value").alias("distinct_values"),
+            F.count_if(present).alias("distinct_values"),
         )
         .select(
             F.element_at(names, F.col("column_index") + 1).alias("column_name"),

@@ -36,7 +36,10 @@ def duck(folder: str):
 
 @pytest.fixture(scope="module", params=FOLDERS)
 def folder(request, data_dir):
-    return os.path.join(data_dir, request.param)
+    path = os.path.join(data_dir, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} data folder")
+    return path
 
 
 @pytest.mark.parametrize("name", NAMES)

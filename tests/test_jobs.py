@@ -147,3 +147,15 @@ def test_incremental_refresh_rerun_after_partial_state_write(spark, scratch):
     rerun = incremental.refresh_incremental(spark, state, batch)
     assert rows_of(rerun) == expected
     assert rows_of(rerun) == rows_of(marts.mart_orders(incremental.read_state(spark, state)))
+
+
+def test_incremental_refresh_clears_the_null_day(spark, scratch):
+    state = f"{scratch}/state"
+    incremental.initialize_state(spark, _edge_tables(spark), state)
+    before = incremental.read_state_mart(spark, state)
+    assert before.where("year IS NULL").count() == 1
+    # Order 9, the only order without a creation time, now has one.
+    order9 = [r[:7] + (datetime(2025, 1, 10, 10, 0),) + r[8:] for r in export_rows() if r[0] == 9]
+    refreshed = incremental.refresh_incremental(spark, state, _batch(spark, order9))
+    assert refreshed.where("year IS NULL").count() == 0
+    assert rows_of(refreshed) == rows_of(marts.mart_orders(incremental.read_state(spark, state)))

@@ -24,6 +24,7 @@ from dropmart.schemas import (
     MAX_TEXT_LENGTH,
     NORMALIZED_TABLES,
 )
+from dropmart.operators.joins import fits_broadcast
 from dropmart.sources.tables import Tables
 
 INT32_MIN = -(2**31)
@@ -207,14 +208,34 @@ def export_null_profile(export: DataFrame) -> DataFrame:
     )
 
 
+# Most fingerprints of repeated rows that are broadcast to pick out the
+# candidate rows (8 bytes each); beyond it the report groups all rows exactly.
+FINGERPRINT_BROADCAST_ROWS = 5_000_000
+
+
 def export_duplicate_report(export: DataFrame) -> DataFrame:
     """Per order_id (NULL included): distinct row values present more than once, and surplus copies.
 
     Rows are copies when all 25 load columns are equal, NULL equal to NULL.
+    Only a small share of rows repeat, so the rows are first fingerprinted
+    with a 64-bit hash and only fingerprints seen twice are kept: that
+    shuffle moves 8 bytes per row instead of whole rows. Rows with such a
+    fingerprint are then grouped on all their columns, which is exact (a
+    hash collision only adds a candidate that the exact grouping rejects).
+    The repeated fingerprints are broadcast behind a bounded count; when
+    there are too many, every row is grouped exactly.
     """
+    rows = export.select(*EXPORT_COLUMNS)
+    hashed = rows.withColumn("fingerprint", F.xxhash64(*EXPORT_COLUMNS))
+    repeated = (
+        hashed.groupBy("fingerprint").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("fingerprint")
+    )
+    if fits_broadcast(repeated, FINGERPRINT_BROADCAST_ROWS):
+        candidates = hashed.join(F.broadcast(repeated), "fingerprint", "left_semi").drop("fingerprint")
+    else:
+        candidates = rows
     copies = (
-        export.select(*EXPORT_COLUMNS)
-        .groupBy(*EXPORT_COLUMNS)
+        candidates.groupBy(*EXPORT_COLUMNS)
         .agg(F.count(F.lit(1)).alias("occurrences"))
         .where(F.col("occurrences") > 1)
     )

@@ -143,3 +143,11 @@ def test_small_dimensions_are_broadcast_behind_a_bound(spark, folder):
         spark.conf.unset("spark.dropmart.broadcastMaxRows")
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+
+
+def test_duplicate_report_fallback_equals_fingerprint_path(spark, folder, monkeypatch):
+    export = entrypoints._export(spark, folder)
+    fingerprinted = rows_of(checks.export_duplicate_report(export))
+    monkeypatch.setattr(checks, "FINGERPRINT_BROADCAST_ROWS", 0)
+    assert rows_of(checks.export_duplicate_report(export)) == fingerprinted
+    assert fingerprinted

@@ -38,7 +38,7 @@ def test_ingest_deduplicates_across_micro_batches(spark, scratch):
     _files(spark, source, _groups())
     await_all(start_normalized_stream(spark, source, target, checkpoint, max_files_per_trigger=1))
     expected = normalize(_whole(spark))
-    for name in ("orders", "users", "store", "item", "order_item"):
+    for name in ("orders", "users", "drivers", "store", "item", "order_item"):
         assert Counter(read_sink(spark, target, name).collect()) == Counter(expected[name].collect()), name
 
 

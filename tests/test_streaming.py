@@ -45,14 +45,17 @@ def test_ingest_deduplicates_across_micro_batches(spark, scratch):
 def test_restart_resumes_without_loss_or_duplicates(spark, scratch):
     source, target, checkpoint = f"{scratch}/source", f"{scratch}/tables", f"{scratch}/checkpoint"
     groups = _groups()
+    tables = ("order_item", "orders")
     _files(spark, source, groups[:1])
-    await_all(start_normalized_stream(spark, source, target, checkpoint, ("order_item",)))
+    await_all(start_normalized_stream(spark, source, target, checkpoint, tables))
     _files(spark, source, groups[1:])
-    # A second start over the same checkpoint reads only the new files.
-    await_all(start_normalized_stream(spark, source, target, checkpoint, ("order_item",), max_files_per_trigger=1))
-    await_all(start_normalized_stream(spark, source, target, checkpoint, ("order_item",)))
-    expected = normalize(_whole(spark))["order_item"]
-    assert Counter(read_sink(spark, target, "order_item").collect()) == Counter(expected.collect())
+    # Later starts over the same checkpoints read only the new files, and the
+    # header deduplication remembers the headers of the first start.
+    await_all(start_normalized_stream(spark, source, target, checkpoint, tables, max_files_per_trigger=1))
+    await_all(start_normalized_stream(spark, source, target, checkpoint, tables))
+    expected = normalize(_whole(spark))
+    for name in tables:
+        assert Counter(read_sink(spark, target, name).collect()) == Counter(expected[name].collect()), name
 
 
 def test_streamed_marts_equal_batch_marts(spark, scratch):

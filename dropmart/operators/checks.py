@@ -25,6 +25,7 @@ from dropmart.schemas import (
     NORMALIZED_TABLES,
 )
 from dropmart.operators.joins import fits_broadcast
+from dropmart.sources.storage import materialize, new_run_folder
 from dropmart.sources.tables import Tables
 
 INT32_MIN = -(2**31)
@@ -222,13 +223,15 @@ def export_duplicate_report(export: DataFrame) -> DataFrame:
     shuffle moves 8 bytes per row instead of whole rows. Rows with such a
     fingerprint are then grouped on all their columns, which is exact (a
     hash collision only adds a candidate that the exact grouping rejects).
-    The repeated fingerprints are broadcast behind a bounded count; when
-    there are too many, every row is grouped exactly.
+    The repeated fingerprints are written to the shared checkpoint folder
+    (so the fingerprint pass runs once) and broadcast behind a bounded
+    count; when there are too many, every row is grouped exactly.
     """
     rows = export.select(*EXPORT_COLUMNS)
     hashed = rows.withColumn("fingerprint", F.xxhash64(*EXPORT_COLUMNS))
-    repeated = (
-        hashed.groupBy("fingerprint").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("fingerprint")
+    repeated = materialize(
+        hashed.groupBy("fingerprint").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("fingerprint"),
+        new_run_folder(export.sparkSession, "repeated-fingerprints"),
     )
     if fits_broadcast(repeated, FINGERPRINT_BROADCAST_ROWS):
         candidates = hashed.join(F.broadcast(repeated), "fingerprint", "left_semi").drop("fingerprint")

@@ -43,34 +43,57 @@ def read_export_raw(spark: SparkSession, path: str) -> DataFrame:
     return raw.select(*EXPORT_COLUMNS)
 
 
+def _is_float(source: T.DataType) -> bool:
+    return isinstance(source, (T.FloatType, T.DoubleType))
+
+
 def _without_nan(c: Column, source: T.DataType) -> Column:
-    if isinstance(source, (T.FloatType, T.DoubleType)):
-        return F.when(~F.isnan(c), c)
-    return c
+    return F.when(~F.isnan(c), c) if _is_float(source) else c
+
 
+# The bigint range, for rounded fractional values.
+_LONG_LOW, _LONG_HIGH = -(2**63), 2**63
 
-def _conform_column(c: Column, source: T.DataType, target: T.DataType) -> Column:
-    if source == target:
-        return c
+
+def _converted(c: Column, source: T.DataType, target: T.DataType) -> Column:
     if isinstance(target, T.LongType):
         if isinstance(source, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
             return c.cast(target)
         if isinstance(source, T.StringType):
             c = c.cast("decimal(38,10)")
         # Fractional ids and quantities round half away from zero, as a
-        # numeric-to-bigint insert does; out-of-range values fail under ANSI.
+        # numeric-to-bigint insert does.
         return F.round(_without_nan(c, source), 0).cast(target)
     if isinstance(target, T.DecimalType):
-        # Casts round half away from zero and fail on overflow under ANSI.
+        # Casts to decimal round half away from zero.
         return _without_nan(c, source).cast(target)
-    if isinstance(target, T.TimestampNTZType):
-        if isinstance(source, T.TimestampType):
-            # Keep the stored instant's UTC wall-clock, whatever the session zone.
-            return F.convert_timezone(F.current_timezone(), F.lit("UTC"), c.cast(target))
-        return c.cast(target)
+    if isinstance(target, T.TimestampNTZType) and isinstance(source, T.TimestampType):
+        # Keep the stored instant's UTC wall-clock, whatever the session zone.
+        return F.convert_timezone(F.current_timezone(), F.lit("UTC"), c.cast(target))
     return c.cast(target)
 
 
+def _conform_column(name: str, c: Column, source: T.DataType, target: T.DataType) -> Column:
+    """``c`` as ``target``; a present value that does not fit raises an error.
+
+    With ANSI mode on the cast itself fails; the explicit check makes the job
+    fail the same way when a session runs without it, where casts would
+    return NULL (or saturate, for fractional values cast to bigint).
+    """
+    if source == target or isinstance(target, T.StringType):
+        return c if source == target else c.cast(target)
+    converted = _converted(c, source, target)
+    present = c.isNotNull() & ~F.isnan(c) if _is_float(source) else c.isNotNull()
+    fits = converted.isNotNull()
+    if isinstance(target, T.LongType) and not isinstance(
+        source, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+    ):
+        rounded = F.round(c.cast("double") if _is_float(source) else c.cast("decimal(38,10)"), 0)
+        fits = fits & (rounded >= F.lit(_LONG_LOW)) & (rounded < F.lit(float(_LONG_HIGH)))
+    error = F.raise_error(F.lit(f"{name}: a value does not fit {target.simpleString()}"))
+    return F.when(present & ~fits, error).otherwise(converted)
+
+
 def conform(df: DataFrame, schema: T.StructType = EXPORT_SCHEMA) -> DataFrame:
     """Coerce every column of ``schema`` to its declared type, as an insert would.
 
@@ -78,13 +101,13 @@ def conform(df: DataFrame, schema: T.StructType = EXPORT_SCHEMA) -> DataFrame:
     away from zero, NaN becomes NULL, money and discounts are rounded to two
     places, timestamps become zone-free, and text is unchanged. A value that
     does not fit its type makes the job fail rather than turning into NULL,
-    because Spark runs with ANSI mode on. Input that already has the declared
-    types passes through unchanged.
+    with or without ANSI mode. Input that already has the declared types
+    passes through unchanged.
     """
     _check_columns(df.schema, schema.fieldNames())
     return df.select(
         *[
-            _conform_column(F.col(f.name), df.schema[f.name].dataType, f.dataType).alias(f.name)
+            _conform_column(f.name, F.col(f.name), df.schema[f.name].dataType, f.dataType).alias(f.name)
             for f in schema.fields
         ]
     )
@@ -92,10 +115,4 @@ def conform(df: DataFrame, schema: T.StructType = EXPORT_SCHEMA) -> DataFrame:
 
 def conform_export(spark: SparkSession, path: str) -> DataFrame:
     """Read the export as stored and coerce it to the declared load types."""
-    _check_ansi(spark)
     return conform(read_export_raw(spark, path))
-
-
-def _check_ansi(spark: SparkSession) -> None:
-    if spark.conf.get("spark.sql.ansi.enabled", "true").lower() != "true":
-        raise RuntimeError("type conformance needs spark.sql.ansi.enabled=true to fail on overflow")

@@ -86,3 +86,18 @@ def test_conform_keeps_utc_wall_clock_of_zoned_times(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == datetime(2025, 1, 1, 0, 30)
+
+
+def test_conform_fails_on_overflow_without_ansi_mode(spark):
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(PySparkException):
+            conform(_raw(spark, item_price=F.lit(100_000_000.0))).collect()
+        with pytest.raises(PySparkException):
+            conform(_raw(spark, order_id=F.lit(1e20))).collect()
+        with pytest.raises(PySparkException):
+            conform(_raw(spark, created_at=F.lit("not a time"))).collect()
+        row = conform(_raw(spark, user_id=F.lit(float("nan")), item_quantity=F.lit(2.5))).first()
+        assert row["user_id"] is None and row["item_quantity"] == 3
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")

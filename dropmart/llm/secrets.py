@@ -1,0 +1,158 @@
+"""Secrets in texts: strings that look random, judged by a random forest.
+
+Any long string that mixes letters and digits is a finding. A forest trained on
+labelled findings removes the false positives among them, such as checksums, paths,
+identifiers and placeholders. Everything runs as DataFrame operations.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+CHARACTERS = r"[A-Za-z0-9+/_\-]"
+CANDIDATE = rf"(?<!{CHARACTERS})(?=[A-Za-z+/_\-]*+[0-9])(?=[0-9+/_\-]*+[A-Za-z]){CHARACTERS}{{12,}}+={{0,2}}"
+SECRET_CUES = r"(?i)passw|pwd|secret|token|api.?key|auth|credential|private"
+HARMLESS_CUES = r"(?i)commit|sha-?\d|md5|hash|checksum|digest|uuid|version|example|revision|build"
+HARMLESS_PATHS = r"(?i)test|example|sample|fixture|\.lock|vendor"
+FEATURES = ["size", "digits", "capitals", "changes", "variety", "coverage", "secret_cue", "harmless_cue", "harmless_path"]
+TRAINING_DOCUMENTS = 400
+TRAINING_FINDINGS = 8_000
+DICTIONARY_WORDS = 2_000
+MIN_SCORE = 0.5
+MASK = "[secret]"
+
+
+def find_candidates(docs: DataFrame, *kept: str, path_column: str | None = None) -> DataFrame:
+    """One row per finding in ``text``: the ``kept`` columns, ``place`` (its word's number), ``value`` and its surroundings.
+
+    ``before`` holds the two words before it and its own word, which may name the value. Only texts
+    with a finding are split into words.
+    """
+    path = F.coalesce(F.col(path_column).cast("string"), F.lit("")) if path_column else F.lit("")
+    rows = docs.where(F.col("text").rlike(CANDIDATE)).select(*kept, path.alias("path"), F.split("text", r"\s+").alias("words"))
+    around = lambda at, *steps: F.concat_ws(" ", *(F.get("words", at + step) for step in steps))
+    found = F.transform(
+        "words",
+        lambda word, at: F.struct(
+            at.alias("place"),
+            F.regexp_extract_all(word, F.lit(CANDIDATE), F.lit(0)).alias("values"),
+            around(at, -2, -1, 0).alias("before"),
+            around(at, 1, 2).alias("after"),
+        ),
+    )
+    rows = rows.select(*kept, "path", F.explode(F.filter(found, lambda x: F.size(x["values"]) > 0)).alias("at"))
+    return rows.select(*kept, "path", "at.place", F.explode("at.values").alias("value"), "at.before", "at.after")
+
+
+def _share(value: Column, pattern: str) -> Column:
+    return F.regexp_count(value, F.lit(pattern)) / F.length(value)
+
+
+def with_features(findings: DataFrame, dictionary: list[str]) -> DataFrame:
+    """``findings`` with the forest's ``FEATURES``.
+
+    ``changes`` is the share of characters after which the kind of character changes, and
+    ``coverage`` the share that belongs to words of ``dictionary``.
+    """
+    value = F.col("value")
+    surroundings = F.concat_ws(" ", F.replace("before", value, F.lit(" ")), "after")
+    letters = F.regexp_extract_all(F.lower(value), F.lit("[a-z]{3,}"), F.lit(0))
+    known = F.array_intersect(letters, F.array(*map(F.lit, dictionary)).cast("array<string>"))
+    covered = F.aggregate(known, F.lit(0), lambda total, word: total + F.length(word))
+    change = r"(?<=[a-z])(?=[A-Z0-9])|(?<=[A-Z])(?=[a-z0-9])|(?<=[0-9])(?=[A-Za-z])"
+    features = {
+        "size": F.length(value),
+        "digits": _share(value, "[0-9]"),
+        "capitals": _share(value, "[A-Z]"),
+        "changes": _share(value, change),
+        "variety": F.size(F.array_distinct(F.split(value, ""))) / F.least(F.length(value), F.lit(16)),
+        "coverage": covered / F.length(value),
+        "secret_cue": surroundings.rlike(SECRET_CUES),
+        "harmless_cue": surroundings.rlike(HARMLESS_CUES),
+        "harmless_path": F.col("path").rlike(HARMLESS_PATHS),
+    }
+    return findings.select("*", *(feature.cast("double").alias(name) for name, feature in features.items()))
+
+
+def common_words(docs: DataFrame) -> list[str]:
+    """The most frequent longer words of a bounded sample of documents, the ones with the smallest hashes."""
+    sample = docs.where("text IS NOT NULL").select("text").orderBy(F.xxhash64("text")).limit(TRAINING_DOCUMENTS)
+    words = sample.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit("[a-z]{3,}"), F.lit(0))).alias("word"))
+    top = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(DICTIONARY_WORDS)
+    return [row["word"] for row in top.collect()]
+
+
+def labelled_findings(spark, dictionary: list[str], rows: int = TRAINING_FINDINGS) -> DataFrame:
+    """``text`` and ``label`` of made-up findings: secrets (1.0) in their usual forms and what is mistaken for them (0.0).
+
+    Random strings come from hashes and ordinary ones from the words of ``dictionary``. Use
+    findings that people have labelled, in the same columns, where there are any.
+    """
+    words = F.array(*map(F.lit, dictionary or ["word"]))
+    word = lambda salt: F.get(words, F.pmod(F.xxhash64("id", F.lit(salt)), F.size(words)).cast("int"))
+    digits = F.pmod(F.xxhash64("id"), F.lit(9000)) + 1000
+    digest = F.sha2(F.col("id").cast("string"), 256)
+    mixed = F.regexp_replace(F.base64(F.unhex(digest)), "[+/=]", "7")
+    hexadecimal = F.substring(digest, 1, 40)
+    forms = [
+        (1.0, F.concat(F.lit("password="), F.substring(digest, 1, 18))),
+        (1.0, F.concat(F.lit('token = "'), hexadecimal, F.lit('"'))),
+        (1.0, F.concat(F.lit("AKIA"), F.substring(F.upper(mixed), 1, 16))),
+        (1.0, F.concat(F.lit("api_key: "), mixed)),
+        (1.0, F.concat(F.lit("secret "), F.substring(mixed, 1, 24))),
+        (0.0, F.concat(F.lit("commit "), hexadecimal)),
+        (0.0, F.concat(F.lit("sha256 checksum "), digest)),
+        (0.0, F.concat_ws("_", word("a"), word("b"), word("c"), digits)),
+        (0.0, F.concat(F.lit("/"), F.concat_ws("/", word("a"), word("b"), word("c")), digits)),
+        (0.0, F.concat(F.lit("password="), word("a"), F.lit("-"), word("b"), F.lit("-"), word("c"), F.lit("-123"))),
+        (0.0, F.concat(F.lit("token = xxxxxxxxxxxx"), digits)),
+    ]
+    kind = F.pmod("id", F.lit(len(forms)))
+    pick = lambda of: reduce(lambda rest, i: F.when(kind == i, of(forms[i])).otherwise(rest), range(len(forms)), F.lit(None))
+    text = F.concat_ws(" ", word("d"), word("e"), pick(lambda form: form[1]), word("f"), word("g"))
+    return spark.range(rows).select(text.alias("text"), pick(lambda form: F.lit(form[0])).cast("double").alias("label"))
+
+
+def train(labelled: DataFrame, dictionary: list[str], path_column: str | None = None) -> RandomForestClassificationModel:
+    """A random forest for the findings in ``labelled`` (``text``, ``label`` 0.0 or 1.0)."""
+    findings = with_features(find_candidates(labelled, "label", path_column=path_column), dictionary)
+    rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(findings).select("features", "label")
+    forest = RandomForestClassifier(numTrees=30, maxDepth=7, subsamplingRate=0.7, featureSubsetStrategy="sqrt", seed=7)
+    return forest.fit(rows)
+
+
+def score_findings(findings: DataFrame, model: RandomForestClassificationModel, dictionary: list[str]) -> DataFrame:
+    """``findings`` with ``score``, the forest's probability that each is a secret."""
+    rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(with_features(findings, dictionary))
+    scored = model.transform(rows).withColumn("score", vector_to_array("probability")[1])
+    return scored.select(*findings.columns, "score")
+
+
+def scan(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", path_column: str | None = None) -> DataFrame:
+    """Every finding in every document: ``(id_column, place, value, score, is_secret)``.
+
+    A NULL or empty text has no findings. Repeated rows give repeated findings.
+    """
+    path = F.col(path_column) if path_column else F.lit("")
+    docs = docs.select(F.col(id_column).alias("_id"), F.col(text_column).alias("text"), path.alias("_path"))
+    dictionary = common_words(docs)
+    model = train(labelled_findings(docs.sparkSession, dictionary), dictionary)
+    scored = score_findings(find_candidates(docs, "_id", path_column="_path"), model, dictionary)
+    secret = F.col("score") >= MIN_SCORE
+    return scored.select(F.col("_id").alias(id_column), "place", "value", "score", secret.alias("is_secret"))
+
+
+def mask_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", path_column: str | None = None) -> DataFrame:
+    """All documents in their own columns, with every secret in their text replaced by ``MASK``."""
+    found = scan(docs, id_column, text_column, path_column).where("is_secret")
+    values = F.array_sort(F.collect_set(F.struct((-F.length("value")).alias("order"), "value")))
+    found = found.groupBy(F.col(id_column).alias("_id")).agg(values.alias("_secrets"))
+    masked = F.aggregate("_secrets", F.col(text_column), lambda text, one: F.replace(text, one["value"], F.lit(MASK)))
+    columns = [F.coalesce(masked, text_column).alias(c) if c == text_column else F.col(c) for c in docs.columns]
+    return docs.join(found, F.col(id_column).eqNullSafe(F.col("_id")), "left").select(*columns)

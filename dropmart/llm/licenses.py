@@ -73,7 +73,7 @@ def find_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
     ``n_base`` counts the places of all ``PHRASES``; ``first_word`` and ``last_word`` are the smallest
     and largest (from 0), NULL for none. ``base_labels`` names their families and ``labels`` also the ``NOTICES``
-    aligned with a ``score`` of at least ``MIN_SCORE``; both are sorted and comma-joined. ``score`` is the best
+    aligned best around a phrase, with a ``score`` of at least ``MIN_SCORE``; both are sorted and comma-joined. ``score`` is the best
     alignment of any notice. An empty or NULL text has no words and labels. Repeated rows give repeated rows.
     """
     phrases = list(dict.fromkeys([*PHRASES, *(phrase for _, phrase, _ in NOTICES)]))
@@ -94,7 +94,11 @@ def find_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     none = F.array().cast("array<int>")
     places = F.flatten(F.array(*(F.coalesce(starts[phrase], none) for phrase in PHRASES)))
     base = [F.when(F.size(starts[phrase]) > 0, F.lit(label)) for phrase, label in PHRASES.items()]
-    noticed = [F.when(F.col(f"_score{i}") >= MIN_SCORE, F.lit(label)) for i, (label, _, _) in enumerate(NOTICES)]
+    noticed = []
+    for i, (label, phrase, _) in enumerate(NOTICES):
+        rivals = [F.col(f"_score{j}") for j, notice in enumerate(NOTICES) if notice[1] == phrase]
+        best = F.array_max(F.array(*rivals))
+        noticed.append(F.when((F.col(f"_score{i}") >= MIN_SCORE) & (F.col(f"_score{i}") == best), F.lit(label)))
     joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(F.array_compact(F.array(*labels)))), ",")
     return rows.select(
         F.col("_id").alias(id_column),

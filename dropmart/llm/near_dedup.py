@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dropmart.llm.components import connected_components
-from dropmart.llm.scratch import stored
+from dropmart.llm.scratch import hashed_sample, stored
 from dropmart.llm.simhash import fingerprints
 
 PLAN_SAMPLE = 1 << 16
@@ -136,11 +136,9 @@ def link_fingerprints(distinct: DataFrame, max_bits: int = 3) -> DataFrame:
     fingerprint is linked to its group's first one, so links never outnumber
     the shard's rows.
     """
-    total = distinct.count()
-    share = min(1.0, PLAN_SAMPLE / max(total, 1))
-    sample = distinct.orderBy(F.xxhash64("fingerprint")).limit(PLAN_SAMPLE) if share < 1 else distinct
-    sampled = np.array([row[0] for row in sample.collect()], dtype=np.int64).view(np.uint64)
-    radius, leaf_points = max_bits // 2, max(16, int(SHARD_ROWS * share))
+    sample = hashed_sample(distinct, PLAN_SAMPLE, "fingerprint").collect()
+    sampled = np.array([row[0] for row in sample], dtype=np.int64).view(np.uint64)
+    radius, leaf_points = max_bits // 2, max(16, SHARD_ROWS * len(sampled) // max(1, distinct.count()))
     trees = {
         shift: plan_tree((sampled >> np.uint64(shift)) & np.uint64(0xFFFFFFFF), radius, leaf_points)[0]
         for shift in (0, 32)

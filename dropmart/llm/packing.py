@@ -8,7 +8,6 @@ ranks the pieces of each length and deals them out to the planned places.
 
 from __future__ import annotations
 
-import os
 import re
 import zlib
 from bisect import bisect_right
@@ -27,47 +26,53 @@ from dropmart.llm.bpe import byte_level, plain_words
 from dropmart.llm.scratch import stored
 
 KEPT_CHUNKS = 1_000_000
-UNSAFE_SPACE = re.compile(r"\s | \s")
+WIDE_SPACE = re.compile(r"\s\s")
+
+
+class _Chunks(dict):
+    """The ids of chunks of text after ``lead``, each encoded when first looked up."""
+
+    def __init__(self, tokenizer: Tokenizer, lead: str) -> None:
+        super().__init__()
+        self.tokenizer, self.model, self.lead = tokenizer, tokenizer.model, lead
+
+    def __missing__(self, chunk: str) -> bytes:
+        words = plain_words(chunk)
+        if words:
+            words[0] = self.lead + words[0]
+            ids = [token.id for word in words for token in self.model.tokenize(byte_level(word))]
+        else:
+            ids = self.tokenizer.encode(self.lead + chunk, add_special_tokens=False).ids
+        self[chunk] = encoded = np.array(ids, dtype="<u4").tobytes()
+        return encoded
 
 
 class ChunkEncoder:
     """Encodes texts with a byte-level BPE tokenizer and remembers the ids of recurring chunks.
 
-    Such a tokenizer always starts a new word at a single space between two other
-    characters, so the parts there can be encoded apart.
+    Such a tokenizer always starts a new word at a single white-space character between
+    two others. A space goes with the word after it and a line break is a word of
+    its own, so the parts between them can be encoded apart.
     """
 
     def __init__(self, definition: str) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.model = self.tokenizer.model
-        self.known: dict[str, bytes] = {}
-
-    def _chunk(self, chunk: str) -> bytes:
-        """The ids of ``chunk`` after a space."""
-        words = plain_words(chunk)
-        if not words:
-            return self._encode(" " + chunk)
-        words[0] = " " + words[0]
-        tokens = (token for word in words for token in self.model.tokenize(byte_level(word)))
-        return b"".join(token.id.to_bytes(4, "little") for token in tokens)
-
-    def _encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        self.first, self.later = _Chunks(self.tokenizer, ""), _Chunks(self.tokenizer, " ")
 
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian 32-bit integers."""
-        if UNSAFE_SPACE.search(text):
-            return self._encode(text)
-        first, *rest = text.split(" ")
-        if len(self.known) > KEPT_CHUNKS:
-            self.known.clear()
-        for chunk in rest:
-            if chunk not in self.known:
-                self.known[chunk] = self._chunk(chunk)
-        return self._encode(first) + b"".join(map(self.known.__getitem__, rest))
+        if WIDE_SPACE.search(text):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        for chunks in (self.first, self.later):
+            if len(chunks) > KEPT_CHUNKS:
+                chunks.clear()
+        return self.first["\n"].join(map(self._line, text.split("\n")))
+
+    def _line(self, line: str) -> bytes:
+        first, *later = line.split(" ")
+        return self.first[first] + b"".join(map(self.later.__getitem__, later))
 
 
 _encoders: dict[str, ChunkEncoder] = {}

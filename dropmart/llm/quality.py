@@ -14,7 +14,7 @@ from math import log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dropmart.llm.scratch import stored
+from dropmart.llm.scratch import hashed_sample, stored
 from dropmart.operators.joins import fits_broadcast
 
 START = ""
@@ -120,7 +120,7 @@ def classify(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", trus
     """``(id_column, words, perplexity, threshold, kept)`` per document id.
 
     Documents that ``labels`` gives ``quality`` 1 are trusted. Half of them, by hash, may train the
-    model, which takes the first ``trusted_rows`` of these. A language's threshold is the ``QUANTILE`` of the
+    model, which takes about ``trusted_rows`` of these. A language's threshold is the ``QUANTILE`` of the
     perplexities of the whole other half, times ``MARGIN``; languages without trusted documents share one over
     all. Documents without words are kept, and so are all if no threshold can be set. Rows
     that share an id are judged as one document.
@@ -128,7 +128,7 @@ def classify(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", trus
     docs = docs.select(id_column, F.coalesce("text", F.lit("")).alias("text"), "lang")
     trusted = labels.where("quality = 1").select(F.col("doc_id").alias("_trusted")).distinct()
     order = F.xxhash64("_trusted", F.lit("train"))
-    training = trusted.where(order % 2 == 0).orderBy(order).limit(trusted_rows)
+    training = hashed_sample(trusted.where(order % 2 == 0), trusted_rows, "_trusted")
     model = train(docs.join(F.broadcast(training), F.col(id_column) == F.col("_trusted"), "left_semi"))
 
     languages = docs.groupBy(id_column).agg(F.min("lang").alias("lang"))

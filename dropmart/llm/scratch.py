@@ -1,4 +1,4 @@
-"""Intermediate tables in the cluster's shared folder.
+"""Intermediate tables in the cluster's shared folder, and bounded samples.
 
 A stored table cuts lineage: later jobs reread files that every executor can
 reach, so a lost executor costs only its running tasks. The folders belong to
@@ -8,6 +8,7 @@ the run that made them and are removed when its JVM ends.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dropmart.sources.storage import materialize, new_run_folder
 
@@ -25,3 +26,12 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     table = materialize(df, path)
     claim_folder(df.sparkSession, path)
     return table
+
+
+def hashed_sample(df: DataFrame, rows: int, *key: str) -> DataFrame:
+    """About ``rows`` rows, spread evenly by the hash of ``key``, and never more than twice as many.
+
+    Which rows are taken depends on the data alone. Each task hands on only its share.
+    """
+    stride = max(1, df.count() // rows)
+    return df.where(F.pmod(F.xxhash64(*key), F.lit(stride)) == 0).limit(2 * rows)

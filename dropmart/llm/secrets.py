@@ -15,6 +15,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dropmart.llm.scratch import hashed_sample
+
 CHARACTERS = r"[A-Za-z0-9+/_\-]"
 CANDIDATE = rf"(?<!{CHARACTERS})(?=[A-Za-z+/_\-]*+[0-9])(?=[0-9+/_\-]*+[A-Za-z]){CHARACTERS}{{12,}}+={{0,2}}"
 SECRET_CUES = r"(?i)passw|pwd|secret|token|api.?key|auth|credential|private"
@@ -81,8 +83,8 @@ def with_features(findings: DataFrame, dictionary: list[str]) -> DataFrame:
 
 
 def common_words(docs: DataFrame) -> list[str]:
-    """The most frequent longer words of a bounded sample of documents, the ones with the smallest hashes."""
-    sample = docs.where("text IS NOT NULL").select("text").orderBy(F.xxhash64("text")).limit(TRAINING_DOCUMENTS)
+    """The most frequent longer words of about ``TRAINING_DOCUMENTS`` documents."""
+    sample = hashed_sample(docs, TRAINING_DOCUMENTS, "_id").select("text")
     words = sample.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit("[a-z]{3,}"), F.lit(0))).alias("word"))
     top = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(DICTIONARY_WORDS)
     return [row["word"] for row in top.collect()]

@@ -17,7 +17,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dropmart.llm.scratch import stored
+from dropmart.llm.scratch import hashed_sample, stored
 
 DICTIONARY_MAGIC = b"\x5d\x2a\x4d\x18"
 SKIPPABLE_MAGICS = range(0x184D2A50, 0x184D2A60)
@@ -45,13 +45,9 @@ RECORD_TYPES = (
 
 
 def train_dictionary(pages: DataFrame, payload: str = "html", rows: int = 500, size: int = 32_768) -> bytes:
-    """A compression dictionary from at most ``rows`` pages; empty if they are too few to train on.
-
-    Samples are the first 20,000 characters of the pages with the smallest hashes.
-    """
-    sample = pages.where(F.length(payload) > 0).select(F.substring(payload, 1, 20_000).alias("text"))
-    sample = sample.orderBy(F.xxhash64("text"), "text").limit(rows)
-    texts = [row.text.encode() for row in sample.collect()]
+    """A compression dictionary from the first 20,000 characters of about ``rows`` pages; empty if these are too few."""
+    sample = hashed_sample(pages.select("page_id", payload), rows, "page_id").select(F.substring(payload, 1, 20_000))
+    texts = [text.encode() for (text,) in sample.collect() if text]
     try:
         return zstandard.train_dictionary(size, texts).as_bytes()
     except zstandard.ZstdError:

@@ -18,7 +18,7 @@ from dropmart.llm.scratch import hashed_sample, stored
 from dropmart.operators.joins import fits_broadcast
 
 START = ""
-TRUSTED_ROWS = 2_000
+TRUSTED_ROWS = 1_000
 BROADCAST_NGRAMS = 3_000_000
 QUANTILE = 0.99
 MARGIN = 1.05

@@ -27,6 +27,17 @@ def majority_bits(hashes: np.ndarray) -> int:
     return int.from_bytes(np.packbits(counts * 2 > len(hashes)).tobytes(), "big")
 
 
+def group_majorities(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[int]:
+    """``majority_bits`` of each stretch ``hashes[start:end]``; stretches are in order, apart and not empty."""
+    if len(hashes) > CHUNK or not len(starts):
+        return [majority_bits(hashes[start:end]) for start, end in zip(starts, ends, strict=True)]
+    bits = np.unpackbits(hashes.astype(">u8").view(np.uint8).reshape(-1, 8), axis=1)
+    edges = np.column_stack([starts, ends]).ravel()
+    counts = np.add.reduceat(bits, edges[edges < len(hashes)], axis=0, dtype=np.int32)[::2]
+    packed = np.packbits(counts * 2 > (ends - starts)[:, None], axis=1)
+    return packed.view(">u8").ravel().tolist()
+
+
 def text_fingerprint(text: str, words_per_shingle: int = 3) -> int:
     """The fingerprint of a text's word shingles, repeats included.
 

@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 
 # Width of a discount multiplier: 1 - d/100 for any decimal(5,2) percentage.
 FACTOR_TYPE = "decimal(6,4)"
-# Quantities enter money products as 10-digit decimals; wider ones fail loudly
-# under ANSI mode instead of losing cents.
-QUANTITY_TYPE = "decimal(10,0)"
+# Wide enough for every bigint quantity.
+QUANTITY_TYPE = "decimal(19,0)"
 # Sums enter ratios as decimal(18,2), which keeps 22 decimal places in the
 # quotient so that the final rounding to cents is the only rounding.
 RATIO_DIVIDEND_TYPE = "decimal(18,2)"
@@ -42,8 +41,7 @@ def as_quantity(quantity: str | Column) -> Column:
 def line_value(price: str | Column, quantity: str | Column, *discounts: str | Column) -> Column:
     """Exact price x quantity x (1 - d/100) for every discount given.
 
-    With two discounts the result is decimal(35,10) and its sum decimal(38,10),
-    both exact. Any NULL factor makes the term NULL, so sums skip it.
+    With one discount the result is exact for any bigint quantity. Any NULL factor makes the term NULL, so sums skip it.
     """
     value = _col(price) * as_quantity(quantity)
     for d in discounts:
@@ -51,6 +49,12 @@ def line_value(price: str | Column, quantity: str | Column, *discounts: str | Co
     return value
 
 
+def fitted(x: str | Column, target: str) -> Column:
+    """``x`` as the decimal type ``target``; a value that does not fit fails the job, with or without ANSI mode."""
+    fits = _col(x).isNull() | _col(x).try_cast(target).isNotNull()
+    return F.when(fits, _col(x).try_cast(target)).otherwise(F.raise_error(F.lit(f"a sum does not fit {target}")).cast(target))
+
+
 def round2(x: str | Column) -> Column:
     """Round to cents, halves away from zero."""
     return F.round(_col(x), 2)

@@ -24,7 +24,6 @@ from dropmart.schemas import (
     MAX_TEXT_LENGTH,
     NORMALIZED_TABLES,
 )
-from dropmart.operators.joins import fits_broadcast
 from dropmart.sources.storage import materialize, new_run_folder
 from dropmart.sources.tables import Tables
 
@@ -209,11 +208,6 @@ def export_null_profile(export: DataFrame) -> DataFrame:
     )
 
 
-# Most fingerprints of repeated rows that are broadcast to pick out the
-# candidate rows (8 bytes each); beyond it the report groups all rows exactly.
-FINGERPRINT_BROADCAST_ROWS = 5_000_000
-
-
 def export_duplicate_report(export: DataFrame) -> DataFrame:
     """Per order_id (NULL included): distinct row values present more than once, and surplus copies.
 
@@ -223,9 +217,8 @@ def export_duplicate_report(export: DataFrame) -> DataFrame:
     shuffle moves 8 bytes per row instead of whole rows. Rows with such a
     fingerprint are then grouped on all their columns, which is exact (a
     hash collision only adds a candidate that the exact grouping rejects).
-    The repeated fingerprints are written to the shared checkpoint folder
-    (so the fingerprint pass runs once) and broadcast behind a bounded
-    count; when there are too many, every row is grouped exactly.
+    The repeated fingerprints are written to the shared checkpoint folder, so
+    the fingerprint pass runs once, and Spark picks the join by their size.
     """
     rows = export.select(*EXPORT_COLUMNS)
     hashed = rows.withColumn("fingerprint", F.xxhash64(*EXPORT_COLUMNS))
@@ -233,10 +226,7 @@ def export_duplicate_report(export: DataFrame) -> DataFrame:
         hashed.groupBy("fingerprint").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("fingerprint"),
         new_run_folder(export.sparkSession, "repeated-fingerprints"),
     )
-    if fits_broadcast(repeated, FINGERPRINT_BROADCAST_ROWS):
-        candidates = hashed.join(F.broadcast(repeated), "fingerprint", "left_semi").drop("fingerprint")
-    else:
-        candidates = rows
+    candidates = hashed.join(repeated, "fingerprint", "left_semi")
     copies = (
         candidates.groupBy(*EXPORT_COLUMNS)
         .agg(F.count(F.lit(1)).alias("occurrences"))

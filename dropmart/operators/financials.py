@@ -17,10 +17,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dropmart.functions.money import keep_factor, line_value, round2
+from dropmart.functions.money import fitted, keep_factor, line_value, round2
 
 # Widths that keep the factored product exact: decimal(27,6) x decimal(10,4)
-# is decimal(38,10). Larger per-order sums fail loudly under ANSI mode.
+# is decimal(38,10). Larger per-order sums fail the job.
 _LINE_SUM_TYPE = "decimal(27,6)"
 _FACTOR_SUM_TYPE = "decimal(10,4)"
 
@@ -46,13 +46,13 @@ def order_financials(orders: DataFrame, order_item: DataFrame) -> DataFrame:
     per order, halves away from zero; NULL when every term has a NULL factor.
     """
     joined = line_sums(order_item).join(header_factors(orders), "order_id")
-    factor = F.col("order_factor").cast(_FACTOR_SUM_TYPE)
+    factor = fitted("order_factor", _FACTOR_SUM_TYPE)
     return joined.select(
         "order_id",
-        round2(F.col("ordered_value").cast(_LINE_SUM_TYPE) * factor)
+        round2(fitted("ordered_value", _LINE_SUM_TYPE) * factor)
         .cast("decimal(38,2)")
         .alias("order_turnover"),
-        round2(F.col("kept_value").cast(_LINE_SUM_TYPE) * factor)
+        round2(fitted("kept_value", _LINE_SUM_TYPE) * factor)
         .cast("decimal(38,2)")
         .alias("order_revenue"),
     )

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dropmart.functions.calendar import day_parts
-from dropmart.functions.money import line_value, ratio2, round2
+from dropmart.functions.money import fitted, line_value, ratio2, round2
 from dropmart.functions.text import city, city_or_null
 from dropmart.operators.financials import order_financials
 from dropmart.operators.joins import join_dimension, left_join
@@ -32,13 +32,9 @@ MONTH_STORE_KEYS = ("year", "month", "city", "store_id")
 DAY_CITY_KEYS = ("year", "month", "day", "city")
 ITEM_KEYS = ("item_id", "item_title", "item_category")
 
-# Relative standard deviation of the approximate distinct counts. At 1% the
-# HyperLogLog++ sketch (16,384 registers, about 13 KB per count and group)
-# keeps estimates well inside a 5% error bound at any cardinality, and small
-# counts are near exact. Partial sketches are shuffled once per group and map
-# task, so the sketch path pays off when groups are few and large (months,
-# cities); a larger rsd shrinks the sketches at the cost of accuracy.
-APPROX_RSD = 0.01
+# Size of the sketches behind the approximate distinct counts, as a power of two.
+# Small counts stay near exact, and the relative error is below 1% at any size.
+SKETCH_BITS = 14
 
 _HEADER_COLUMNS = (
     "order_id",
@@ -77,9 +73,9 @@ def store_rows(tables: Tables, keep_unmatched: bool = False, headers: DataFrame
     return rows.withColumns(day_parts("created_at"))
 
 
-def _distinct(column: str, approximate: bool, rsd: float = APPROX_RSD) -> Column:
+def _distinct(column: str, approximate: bool, sketch_bits: int = SKETCH_BITS) -> Column:
     if approximate:
-        return F.approx_count_distinct(column, rsd)
+        return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(column, sketch_bits)), F.lit(0))
     return F.count_distinct(F.col(column))
 
 
@@ -88,7 +84,7 @@ def store_measures(
     keys: tuple[str, ...],
     approximate: bool = False,
     with_courier_changes: bool = True,
-    rsd: float = APPROX_RSD,
+    sketch_bits: int = SKETCH_BITS,
 ) -> DataFrame:
     """Aggregate store-mart rows per ``keys`` into the store-mart measures."""
     both_times = F.col("canceled_at").isNotNull() & F.col("delivered_at").isNotNull()
@@ -97,19 +93,19 @@ def store_measures(
         F.sum("order_turnover").alias("turnover_sum"),
         F.sum("order_revenue").alias("revenue_sum"),
         F.sum("delivery_cost").alias("cost_sum"),
-        _distinct("order_id", approximate, rsd).alias("orders_created"),
+        _distinct("order_id", approximate, sketch_bits).alias("orders_created"),
         F.count("delivered_at").alias("orders_delivered"),
         F.count("canceled_at").alias("orders_canceled"),
         F.count_if(both_times).alias("orders_canceled_after_delivery"),
         F.count_if(service_error).alias("orders_canceled_service_error"),
-        _distinct("user_id", approximate, rsd).alias("unique_customers"),
+        _distinct("user_id", approximate, sketch_bits).alias("unique_customers"),
         F.count("order_revenue").alias("revenue_rows"),
-        _distinct("driver_id", approximate, rsd).alias("active_couriers"),
+        _distinct("driver_id", approximate, sketch_bits).alias("active_couriers"),
     )
     columns = [F.col(k) for k in keys] + [
-        round2("turnover_sum").cast("decimal(14,2)").alias("turnover"),
-        round2("revenue_sum").cast("decimal(14,2)").alias("revenue"),
-        round2(F.col("revenue_sum") - F.col("cost_sum")).cast("decimal(14,2)").alias("profit"),
+        fitted(round2("turnover_sum"), "decimal(14,2)").alias("turnover"),
+        fitted(round2("revenue_sum"), "decimal(14,2)").alias("revenue"),
+        fitted(round2(F.col("revenue_sum") - F.col("cost_sum")), "decimal(14,2)").alias("profit"),
         F.col("orders_created").cast("bigint").alias("orders_created"),
         F.col("orders_delivered").cast("bigint").alias("orders_delivered"),
         F.col("orders_canceled").cast("bigint").alias("orders_canceled"),
@@ -142,34 +138,32 @@ def city_daily_kpis(tables: Tables) -> DataFrame:
     return store_measures(store_rows(tables), DAY_CITY_KEYS, with_courier_changes=False)
 
 
-def approx_mart_orders(tables: Tables, rsd: float = APPROX_RSD) -> DataFrame:
+def approx_mart_orders(tables: Tables, sketch_bits: int = SKETCH_BITS) -> DataFrame:
     """Daily store mart with HyperLogLog estimates for the three distinct counts.
 
-    The estimates avoid the exact counts' expand and second shuffle; ``rsd``
-    sets their relative standard deviation.
+    The estimates avoid the exact counts' expand and second shuffle; ``sketch_bits``
+    sets the size of their sketches.
     """
-    return store_measures(store_rows(tables), DAY_STORE_KEYS, approximate=True, rsd=rsd)
+    return store_measures(store_rows(tables), DAY_STORE_KEYS, approximate=True, sketch_bits=sketch_bits)
 
 
 def item_rows(tables: Tables, keep_unmatched: bool = False) -> DataFrame:
-    """Per (order, item, header group): line sums weighted by the number of header rows.
+    """Per (line, header group): the line's values with the number of header rows that weights them.
 
     Every line pairs with every header row of its order, so an order's lines
-    count once per header. Instead of emitting those pairs, both sides are
-    aggregated per order first: lines per (order_id, item_id) into exact sums,
-    headers per (order_id, store_id, creation day) into a row count
-    ``header_rows``. Joining the two gives one row per (order, item, header
-    group) whose pair contributions are ``header_rows`` times the line sums,
-    equal in exact arithmetic to summing the pairs. A hot order collapses to a
-    few rows before it is shuffled. Store and catalog rows still repeat a row
-    once per matching dimension row.
+    count once per header. Instead of emitting those pairs, headers are counted
+    per (order_id, store_id, creation day) into ``header_rows``, and each line
+    joined to such a count contributes ``header_rows`` times its own values.
+    Store and catalog rows still repeat a row once per matching dimension row.
     """
     canceled = F.col("item_canceled_quantity")
-    lines = tables.order_item.groupBy("order_id", "item_id").agg(
-        F.sum(line_value("item_price", "item_quantity", "item_discount")).alias("value_sum"),
-        F.sum("item_quantity").alias("units_ordered"),
-        F.sum(canceled).alias("units_canceled"),
-        F.count_if(canceled > 0).alias("canceled_lines"),
+    lines = tables.order_item.select(
+        "order_id",
+        "item_id",
+        line_value("item_price", "item_quantity", "item_discount").alias("value_sum"),
+        F.col("item_quantity").alias("units_ordered"),
+        canceled.alias("units_canceled"),
+        F.coalesce((canceled > 0).cast("bigint"), F.lit(0)).alias("canceled_lines"),
     )
     headers = (
         tables.orders.withColumns(day_parts("created_at"))
@@ -201,7 +195,7 @@ def item_measures(rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     )
     return totals.select(
         *[F.col(k) for k in keys],
-        round2("value_sum").cast("decimal(14,2)").alias("item_turnover"),
+        fitted(round2("value_sum"), "decimal(14,2)").alias("item_turnover"),
         F.col("units_ordered").cast("bigint").alias("units_ordered"),
         F.col("units_canceled").cast("bigint").alias("units_canceled"),
         F.col("orders_with_item").cast("bigint").alias("orders_with_item"),
@@ -248,12 +242,12 @@ def mart_reconciliation(tables: Tables) -> DataFrame:
     )
 
 
-def approx_unique_customers_by_city(tables: Tables, rsd: float = APPROX_RSD) -> DataFrame:
+def approx_unique_customers_by_city(tables: Tables, sketch_bits: int = SKETCH_BITS) -> DataFrame:
     """Estimated distinct customers and exact paired header rows per creation month and city."""
     headers = tables.orders.select("store_id", "user_id", "created_at")
     rows = join_dimension(headers, store_cities(tables.store), "store_id", "inner")
     rows = rows.withColumns({"year": F.year("created_at").cast("int"), "month": F.month("created_at").cast("int")})
     return rows.groupBy("year", "month", "city").agg(
-        F.approx_count_distinct("user_id", rsd).cast("bigint").alias("customers"),
+        _distinct("user_id", True, sketch_bits).cast("bigint").alias("customers"),
         F.count(F.lit(1)).alias("header_rows"),
     )

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +32,7 @@ from dropmart.sources.tables import Tables, read_table
 
 DAY_PARTITIONS = ("year", "month", "day")
 STATE_TABLES = ("orders", "order_item", "store")
+PENDING_SCHEMA = "staging string"
 # Directory name Spark gives a partition whose value is NULL.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -57,8 +59,30 @@ def read_state_mart(spark: SparkSession, state: str) -> DataFrame:
     return read_day_partitioned(spark, _path(state, "mart_orders"))
 
 
+def _set_pending(spark: SparkSession, state: str, staging: list[str]) -> None:
+    """Note the folder whose tables are about to replace the stored ones; an empty list clears the note."""
+    write_table(spark.createDataFrame([(path,) for path in staging], PENDING_SCHEMA), _path(state, "pending"))
+
+
+def finish_pending(spark: SparkSession, state: str) -> None:
+    """Replace the stored tables by those that an interrupted refresh had merged and noted.
+
+    Spark deletes a table before it writes the new one, so a run stopped between
+    the two leaves the table's only copy in the noted folder.
+    """
+    try:
+        noted = spark.read.schema(PENDING_SCHEMA).parquet(_path(state, "pending")).collect()
+    except AnalysisException:  # no refresh has run yet
+        return
+    for (staging,) in noted:
+        for name in STATE_TABLES:
+            write_table(read_table(spark, _path(staging, name), name), _path(state, name))
+    _set_pending(spark, state, [])
+
+
 def initialize_state(spark: SparkSession, tables: Tables, state: str) -> None:
     """Store the loaded tables and the full daily store mart built from them."""
+    _set_pending(spark, state, [])
     for name in STATE_TABLES:
         write_table(getattr(tables, name), _path(state, name))
     stored = read_state(spark, state)
@@ -180,11 +204,13 @@ def refresh_incremental(spark: SparkSession, state: str, batch: DataFrame) -> Da
     checkpoint folder, so no plan reads a state table while it is replaced.
 
     The mart days are refreshed from those staged tables *before* the state
-    tables are replaced. A run that stops at any point can simply be rerun
-    with the same batch: until the state tables are replaced the rerun
-    finds the same changes, and once some are replaced, the mart already
-    holds their effect.
+    tables are replaced, and the staging folder is noted in the state before
+    that. A run that stops at any point can simply be rerun with the same
+    batch: until the note is there the rerun finds the same changes, and from
+    then on it first completes the tables from the noted folder. That folder
+    must be kept until the rerun.
     """
+    finish_pending(spark, state)
     staging = new_run_folder(spark, "incremental-staging")
     current = read_state(spark, state)
     merged = Tables(
@@ -195,6 +221,6 @@ def refresh_incremental(spark: SparkSession, state: str, batch: DataFrame) -> Da
     )
     days = materialize(affected_days(current, merged, batch), f"{staging}/days")
     refresh_days(spark, merged, days, _path(state, "mart_orders"))
-    for name in STATE_TABLES:
-        write_table(getattr(merged, name), _path(state, name))
+    _set_pending(spark, state, [staging])
+    finish_pending(spark, state)
     return read_state_mart(spark, state)

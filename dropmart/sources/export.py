@@ -8,6 +8,8 @@ filters into the Parquet scan.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,11 +30,14 @@ def _check_columns(found: T.StructType, required: list[str]) -> None:
 def read_export(spark: SparkSession, path: str) -> DataFrame:
     """The export's 25 load columns with their declared types.
 
-    Repeated rows are kept and values are unchanged. A missing load column is
-    an error rather than a column of NULLs, so the footer schema is checked
-    before the typed scan.
+    Repeated rows are kept. A missing load column is an error rather than a
+    column of NULLs. If the files already hold the declared types, the scan is
+    typed and pruned; otherwise, as with exports that write ids as
+    floating-point numbers, values are conformed and NaN becomes NULL.
     """
-    _check_columns(spark.read.parquet(path).schema, EXPORT_COLUMNS)
+    raw = read_export_raw(spark, path)
+    if any(raw.schema[field.name].dataType != field.dataType for field in EXPORT_SCHEMA.fields):
+        return conform(raw)
     return spark.read.schema(EXPORT_SCHEMA).parquet(path)
 
 
@@ -69,7 +74,10 @@ def _converted(c: Column, source: T.DataType, target: T.DataType) -> Column:
         return _without_nan(c, source).cast(target)
     if isinstance(target, T.TimestampNTZType) and isinstance(source, T.TimestampType):
         # Keep the stored instant's UTC wall-clock, whatever the session zone.
-        return F.convert_timezone(F.current_timezone(), F.lit("UTC"), c.cast(target))
+        # Counted from a zone-free epoch, since a local time may not exist or occur twice.
+        seconds = (F.unix_micros(c).cast("decimal(20,0)") * F.lit(Decimal("0.000001"))).cast("decimal(18,6)")
+        epoch = F.lit("1970-01-01 00:00:00").cast(target)
+        return epoch + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
     return c.cast(target)
 
 

@@ -3,7 +3,7 @@
 Jobs write to a location the caller names. Every write replaces the whole
 table (static overwrite), so a rerun never accumulates rows and no partition
 of an earlier run survives. Files are published by Spark's output committer
-only when a job commits, so readers never see a half-written table as data.
+only when a job commits; while a table is being replaced, readers see it empty.
 """
 
 from __future__ import annotations
@@ -38,9 +38,8 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def _clustered(df: DataFrame, partition_by: tuple[str, ...]) -> DataFrame:
-    # Marts are small aggregates; routing each partition's rows to one task
-    # writes one file per partition instead of one per task and partition.
-    return df.repartition(*partition_by)
+    # Gathers each partition's rows into few files, and splits partitions too large for one task.
+    return df.hint("rebalance", *partition_by)
 
 
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:

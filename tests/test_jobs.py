@@ -7,6 +7,7 @@ from collections import Counter
 from datetime import datetime
 from decimal import Decimal as D
 
+import pytest
 from pyspark.sql import functions as F
 
 from dropmart.operators import marts
@@ -159,3 +160,27 @@ def test_incremental_refresh_clears_the_null_day(spark, scratch):
     refreshed = incremental.refresh_incremental(spark, state, _batch(spark, order9))
     assert refreshed.where("year IS NULL").count() == 0
     assert rows_of(refreshed) == rows_of(marts.mart_orders(incremental.read_state(spark, state)))
+
+
+@pytest.mark.parametrize("stopped_at", incremental.STATE_TABLES)
+def test_incremental_refresh_recovers_from_a_stop_inside_a_table_write(spark, scratch, monkeypatch, stopped_at):
+    batch = _batch(spark, [r[:3] + (9,) + r[4:] for r in export_rows() if r[0] == 2])
+    clean, state = f"{scratch}/clean", f"{scratch}/state"
+    for folder in (clean, state):
+        incremental.initialize_state(spark, _edge_tables(spark), folder)
+    expected = rows_of(incremental.refresh_incremental(spark, clean, batch))
+    write = incremental.write_table
+
+    def stopping(df, path, *partitions):
+        if path == f"{state}/{stopped_at}":
+            write(df.limit(0), path)  # what a stop between the delete and the commit leaves
+            raise KeyboardInterrupt
+        write(df, path, *partitions)
+
+    monkeypatch.setattr(incremental, "write_table", stopping)
+    with pytest.raises(KeyboardInterrupt):
+        incremental.refresh_incremental(spark, state, batch)
+    monkeypatch.setattr(incremental, "write_table", write)
+    assert rows_of(incremental.refresh_incremental(spark, state, batch)) == expected
+    for name in incremental.STATE_TABLES:
+        assert rows_of(spark.read.parquet(f"{state}/{name}")) == rows_of(spark.read.parquet(f"{clean}/{name}"))

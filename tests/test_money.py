@@ -5,9 +5,11 @@ from __future__ import annotations
 from datetime import datetime
 from decimal import Decimal as D
 
+import pytest
 from pyspark.sql import functions as F
 
 from dropmart.functions import city, city_or_null, ratio2, round2
+from dropmart.functions.money import fitted
 from dropmart.operators import marts
 from dropmart.operators.financials import order_financials
 from dropmart.schemas import ORDER_ITEM_SCHEMA, ORDERS_SCHEMA, STORE_SCHEMA
@@ -114,3 +116,16 @@ def test_city_forms(spark):
         ("\tLakeside", "\tLakeside"),
         ("b", "b"),
     ]
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_wide_quantities_are_exact_and_overflow_fails(spark, ansi):
+    orders = spark.createDataFrame([_header(1, D("0"))], ORDERS_SCHEMA)
+    line = lambda quantity: spark.createDataFrame([(1, 10, quantity, D("4.00"), D("0"), 0, None)], ORDER_ITEM_SCHEMA)
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        assert order_financials(orders, line(10_000_000_000)).first()["order_turnover"] == D("40000000000.00")
+        with pytest.raises(Exception, match="does not fit"):
+            spark.sql("SELECT 1000000000000.00BD AS x").select(fitted("x", "decimal(14,2)")).collect()
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")

@@ -145,9 +145,12 @@ def test_small_dimensions_are_broadcast_behind_a_bound(spark, folder):
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
 
 
-def test_duplicate_report_fallback_equals_fingerprint_path(spark, folder, monkeypatch):
+def test_duplicate_report_is_the_same_without_broadcasts(spark, folder):
     export = entrypoints._export(spark, folder)
-    fingerprinted = rows_of(checks.export_duplicate_report(export))
-    monkeypatch.setattr(checks, "FINGERPRINT_BROADCAST_ROWS", 0)
-    assert rows_of(checks.export_duplicate_report(export)) == fingerprinted
-    assert fingerprinted
+    expected = rows_of(checks.export_duplicate_report(export))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert rows_of(checks.export_duplicate_report(export)) == expected
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert expected

@@ -101,3 +101,19 @@ def test_conform_fails_on_overflow_without_ansi_mode(spark):
         assert row["user_id"] is None and row["item_quantity"] == 3
     finally:
         spark.conf.set("spark.sql.ansi.enabled", "true")
+
+
+def test_export_with_inferred_types_loads(spark, scratch):
+    """Ids stored as floating-point numbers with NaN for missing ones, and zoned times around a clock change."""
+    row = edge_export(spark).limit(1)
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        stored = row.withColumns(
+            {"user_id": F.lit(float("nan")), "created_at": F.timestamp_micros(F.lit(1762065000000000))}
+        )
+        stored.write.parquet(f"{scratch}/inferred")
+        got = read_export(spark, f"{scratch}/inferred").first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got["user_id"] is None
+    assert got["created_at"] == datetime(2025, 11, 2, 6, 30)

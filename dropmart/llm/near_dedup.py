@@ -75,7 +75,7 @@ def plan_tree(points: np.ndarray, radius: int, leaf_points: int) -> tuple[Node,
     while open_nodes:
         node, held = open_nodes.pop()
         vantage, limit, larger = _best_division(held, radius) if len(held) > leaf_points else (0, 0, len(held))
-        if larger > 0.85 * len(held):
+        if larger >= 0.85 * len(held):
             node.shard, shards = shards, shards + 1
             continue
         node.vantage, node.limit, node.inner, node.outer = vantage, limit, Node(), Node()
@@ -194,4 +194,4 @@ def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column
     found = near_duplicates(docs, id_column, text_column)
     kept = found.where(F.col(id_column).eqNullSafe(F.col("component_id"))).select(F.col(id_column).alias("_kept"))
     kept = stored(kept.distinct(), "kept-documents")
-    return docs.join(kept, F.col(id_column).eqNullSafe(F.col("_kept")), "left_semi")
+    return docs.join(kept, docs[id_column].eqNullSafe(kept["_kept"]), "left_semi")

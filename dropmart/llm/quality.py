@@ -148,4 +148,5 @@ def classify(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", trus
 def drop_rejected(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """The documents that ``classify`` keeps, in their own columns."""
     rejected = classify(docs, labels, id_column).where("NOT kept").select(F.col(id_column).alias("_rejected"))
-    return docs.join(stored(rejected, "rejected-documents"), F.col(id_column) == F.col("_rejected"), "left_anti")
+    rejected = stored(rejected, "rejected-documents")
+    return docs.join(rejected, docs[id_column] == rejected["_rejected"], "left_anti")

@@ -155,6 +155,7 @@ def mask_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     found = scan(docs, id_column, text_column, path_column).where("is_secret")
     values = F.array_sort(F.collect_set(F.struct((-F.length("value")).alias("order"), "value")))
     found = found.groupBy(F.col(id_column).alias("_id")).agg(values.alias("_secrets"))
-    masked = F.aggregate("_secrets", F.col(text_column), lambda text, one: F.replace(text, one["value"], F.lit(MASK)))
-    columns = [F.coalesce(masked, text_column).alias(c) if c == text_column else F.col(c) for c in docs.columns]
-    return docs.join(found, F.col(id_column).eqNullSafe(F.col("_id")), "left").select(*columns)
+    text = docs[text_column]
+    masked = F.aggregate(found["_secrets"], text, lambda text, one: F.replace(text, one["value"], F.lit(MASK)))
+    columns = [F.coalesce(masked, text).alias(c) if c == text_column else docs[c] for c in docs.columns]
+    return docs.join(found, docs[id_column].eqNullSafe(found["_id"]), "left").select(*columns)

@@ -191,6 +191,15 @@ def payment_type_mix(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.payment_type_mix(read_loaded(spark, folder).orders)
 
 
+def item_replacements(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.item_replacements(read_loaded(spark, folder).order_item)
+
+
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Retention over all headers to date: the loaded ones with the export merged in."""
+    return profiles.customer_retention(merge.merge_orders(read_loaded(spark, folder).orders, _export(spark, folder)))
+
+
 def late_rows_report(spark: SparkSession, folder: str) -> DataFrame:
     return merge.late_rows_report(_export(spark, folder), read_loaded(spark, folder).orders)
 

@@ -8,7 +8,7 @@ before its shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dropmart.functions.calendar import day_parts
@@ -191,3 +191,49 @@ def payment_type_mix(orders: DataFrame) -> DataFrame:
             F.count("canceled_at").alias("canceled_rows"),
         )
     )
+
+
+def customer_retention(orders: DataFrame) -> DataFrame:
+    """Per month of first order, how many of its customers ordered in each later month.
+
+    Customers are first reduced to the set of their active months, whose size
+    the calendar bounds, so a customer with very many orders stays small.
+    """
+    created = day_parts("created_at")
+    month = created["year"] * 12 + created["month"] - 1
+    customers = (
+        orders.where(F.col("user_id").isNotNull() & F.col("created_at").isNotNull())
+        .groupBy("user_id")
+        .agg(F.min(month).alias("cohort"), F.collect_set(month).alias("active"))
+    )
+    months = (
+        customers.select("cohort", F.explode("active").alias("active"))
+        .groupBy("cohort", (F.col("active") - F.col("cohort")).alias("months_after"))
+        .agg(F.count(F.lit(1)).alias("active_customers"))
+    )
+    # Every customer of a cohort is active in its first month.
+    size = F.max("active_customers").over(Window.partitionBy("cohort"))
+    return months.withColumn("cohort_customers", size).select(
+        F.floor(F.col("cohort") / 12).cast("int").alias("cohort_year"),
+        (F.col("cohort") % 12 + 1).alias("cohort_month"),
+        "months_after",
+        "cohort_customers",
+        "active_customers",
+        (F.col("active_customers") / F.col("cohort_customers")).alias("retention"),
+    )
+
+
+def item_replacements(order_item: DataFrame) -> DataFrame:
+    """Orders per pair of item and replacement, beside all orders of the item.
+
+    Distinct orders are counted in two levels, so a popular item's lines are
+    spread by order before they meet.
+    """
+    distinct_orders = F.count_distinct(F.col("order_id"))
+    pairs = (
+        order_item.where(F.col("item_replaced_id").isNotNull())
+        .groupBy("item_id", "item_replaced_id")
+        .agg(distinct_orders.alias("orders"))
+    )
+    totals = order_item.groupBy(F.col("item_id").alias("any_item_id")).agg(distinct_orders.alias("item_orders"))
+    return pairs.join(totals, F.col("item_id").eqNullSafe(F.col("any_item_id"))).drop("any_item_id")

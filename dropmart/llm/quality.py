@@ -14,21 +14,23 @@ from math import log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dropmart.llm.scratch import hashed_sample, stored
+from dropmart.llm.scratch import stored
 from dropmart.operators.joins import fits_broadcast
 
 START = ""
-TRUSTED_ROWS = 1_000
-BROADCAST_NGRAMS = 3_000_000
+BROADCAST_NGRAMS = 600_000
 QUANTILE = 0.99
 MARGIN = 1.05
 
 
 def _ngrams(docs: DataFrame, *keys: str) -> DataFrame:
-    """One row per word ``w`` of ``text``, with the two words ``u`` and ``v`` before it (empty at the start)."""
+    """One row per word ``w`` of ``text``, with the two words ``u`` and ``v`` before it (empty at the start).
+
+    Words stand as their 64-bit hashes.
+    """
     words = F.filter(F.split(F.trim("text"), r"\s+"), lambda word: word != "")
-    padded = docs.select(*keys, words.alias("words"))
-    start = F.array(F.lit(START))
+    padded = docs.select(*keys, F.transform(words, lambda word: F.xxhash64(word)).alias("words"))
+    start = F.array(F.xxhash64(F.lit(START)))
     grams = F.arrays_zip(
         F.concat(start, start, "words").alias("u"), F.concat(start, "words").alias("v"), F.col("words").alias("w")
     )
@@ -100,27 +102,33 @@ def train(trusted: DataFrame) -> NgramModel:
 def perplexities(docs: DataFrame, model: NgramModel, id_column: str = "doc_id") -> DataFrame:
     """``(id_column, words, perplexity)`` per document id; a text without words has perplexity NULL.
 
-    Count tables of up to ``BROADCAST_NGRAMS`` rows go to the documents. Larger ones are sharded
+    Tables of up to ``BROADCAST_NGRAMS`` rows go to the documents. Larger ones are sharded
     by n-gram key, and the documents' n-grams are shuffled to them.
     """
-    rows = _ngrams(docs.select(F.col(id_column).alias("id"), "text"), "id")
     tables = model.probabilities | model.backoffs
+    rows = _ngrams(docs.select(F.col(id_column).alias("id"), "text"), "id")
     rows = rows.select("id", *(F.xxhash64(*words).alias(words) for words in tables))
-    for words, table in tables.items():
-        table = table.toDF(words, f"_{words}")
-        rows = rows.join(F.broadcast(table) if fits_broadcast(table, BROADCAST_NGRAMS) else table, words, "left")
-    score = F.coalesce("_w", F.lit(model.unknown))
-    for context, words in (("_v", "_vw"), ("_uv", "_uvw")):
-        score = F.coalesce(words, F.coalesce(context, F.lit(0.0)) + score)
-    scored = rows.groupBy("id").agg(F.count("*").alias("words"), F.exp(-F.avg(score)).alias("perplexity"))
+
+    def looked_up(rows: DataFrame, words: str) -> DataFrame:
+        table = tables[words].toDF(words, f"_{words}")
+        small = fits_broadcast(table, BROADCAST_NGRAMS)
+        return rows.join(table.hint("broadcast" if small else "shuffle_hash"), words, "left").drop(words)
+
+    # The score so far replaces the keys that it needed, so that later shuffles move less.
+    rows = looked_up(rows, "w").withColumn("score", F.coalesce("_w", F.lit(model.unknown))).drop("_w")
+    for context, words in (("v", "vw"), ("uv", "uvw")):
+        rows = looked_up(rows, context)
+        rows = rows.withColumn("score", F.coalesce(f"_{context}", F.lit(0.0)) + F.col("score")).drop(f"_{context}")
+        rows = looked_up(rows, words).withColumn("score", F.coalesce(f"_{words}", "score")).drop(f"_{words}")
+    scored = rows.groupBy("id").agg(F.count("*").alias("words"), F.exp(-F.avg("score")).alias("perplexity"))
     return scored.withColumnRenamed("id", id_column)
 
 
-def classify(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", trusted_rows: int = TRUSTED_ROWS) -> DataFrame:
+def classify(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """``(id_column, words, perplexity, threshold, kept)`` per document id.
 
-    Documents that ``labels`` gives ``quality`` 1 are trusted. Half of them, by hash, may train the
-    model, which takes about ``trusted_rows`` of these. A language's threshold is the ``QUANTILE`` of the
+    Documents that ``labels`` gives ``quality`` 1 are trusted. Half of them, by hash, train the
+    model. A language's threshold is the ``QUANTILE`` of the
     perplexities of the whole other half, times ``MARGIN``; languages without trusted documents share one over
     all. Documents without words are kept, and so are all if no threshold can be set. Rows
     that share an id are judged as one document.
@@ -128,8 +136,7 @@ def classify(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", trus
     docs = docs.select(id_column, F.coalesce("text", F.lit("")).alias("text"), "lang")
     trusted = labels.where("quality = 1").select(F.col("doc_id").alias("_trusted")).distinct()
     order = F.xxhash64("_trusted", F.lit("train"))
-    training = hashed_sample(trusted.where(order % 2 == 0), trusted_rows, "_trusted")
-    model = train(docs.join(F.broadcast(training), F.col(id_column) == F.col("_trusted"), "left_semi"))
+    model = train(docs.join(trusted.where(order % 2 == 0), F.col(id_column) == F.col("_trusted"), "left_semi"))
 
     languages = docs.groupBy(id_column).agg(F.min("lang").alias("lang"))
     scored = languages.join(perplexities(docs, model, id_column), id_column, "left")

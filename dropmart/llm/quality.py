@@ -129,9 +129,9 @@ def classify(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id") -> D
 
     Documents that ``labels`` gives ``quality`` 1 are trusted. Half of them, by hash, train the
     model. A language's threshold is the ``QUANTILE`` of the
-    perplexities of the whole other half, times ``MARGIN``; languages without trusted documents share one over
-    all. Documents without words are kept, and so are all if no threshold can be set. Rows
-    that share an id are judged as one document.
+    perplexities of the whole other half, times ``MARGIN``. The model can't judge a language without
+    trusted documents there, so its documents have no threshold and are kept. Documents without a language count
+    as one more language. Documents without words are kept. Rows that share an id are judged as one document.
     """
     docs = docs.select(id_column, F.coalesce("text", F.lit("")).alias("text"), "lang")
     trusted = labels.where("quality = 1").select(F.col("doc_id").alias("_trusted")).distinct()
@@ -143,12 +143,10 @@ def classify(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id") -> D
     scored = stored(scored, "perplexities")
     held_out = scored.join(trusted.where(order % 2 != 0), F.col(id_column) == F.col("_trusted"), "left_semi")
     threshold = F.percentile_approx("perplexity", QUANTILE, 10_000) * MARGIN
-    by_language = stored(held_out.groupBy("lang").agg(threshold.alias("threshold")).where("lang IS NOT NULL"), "thresholds")
-    overall = held_out.agg(threshold).first()[0]
-    limit = F.coalesce("threshold", F.lit(overall).cast("double"))
-    kept = F.coalesce(F.col("perplexity") <= limit, F.lit(True))
-    return scored.join(by_language, "lang", "left").select(
-        id_column, F.coalesce("words", F.lit(0)).alias("words"), "perplexity", limit.alias("threshold"), kept.alias("kept")
+    by_language = stored(held_out.groupBy(F.col("lang").alias("_lang")).agg(threshold.alias("threshold")), "thresholds")
+    kept = F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True))
+    return scored.join(by_language, F.col("lang").eqNullSafe(F.col("_lang")), "left").select(
+        id_column, F.coalesce("words", F.lit(0)).alias("words"), "perplexity", "threshold", kept.alias("kept")
     )
 
 

@@ -1,6 +1,7 @@
 """Secrets in texts: strings that look random, judged by a random forest.
 
-Any long string that mixes letters and digits is a finding. A forest trained on
+Any long string that mixes letters and digits is a finding, and so is any value that a
+word like "password" and = or : announce. A forest trained on
 labelled findings removes the false positives among them, such as checksums, paths,
 identifiers and placeholders. Everything runs as DataFrame operations.
 """
@@ -19,7 +20,10 @@ from dropmart.llm.scratch import hashed_sample
 
 CHARACTERS = r"[A-Za-z0-9+/_\-]"
 CANDIDATE = rf"(?<!{CHARACTERS})(?=[A-Za-z+/_\-]*+[0-9])(?=[0-9+/_\-]*+[A-Za-z]){CHARACTERS}{{12,}}+={{0,2}}"
-SECRET_CUES = r"(?i)passw|pwd|secret|token|api.?key|auth|credential|private"
+SECRET_CUES = r"(?i)passw|passphrase|pwd|secret|token|api.?key|auth|credential|private"
+# A cue, = or : and, up to the end of the last word, the value without quotes and closing punctuation.
+ANNOUNCED = rf"(?i)(?:{SECRET_CUES[4:]})[\w.\-]*[\"']?\s?[=:]+"
+ANNOUNCED_VALUE = rf"{ANNOUNCED}\s?[\"']?([^\s\"']*[^\s\"',;.)}}\]])\S*$"
 HARMLESS_CUES = r"(?i)commit|sha-?\d|md5|hash|checksum|digest|uuid|version|example|revision|build"
 HARMLESS_PATHS = r"(?i)test|example|sample|fixture|\.lock|vendor"
 FEATURES = ["size", "digits", "capitals", "changes", "variety", "coverage", "secret_cue", "harmless_cue", "harmless_path"]
@@ -37,13 +41,21 @@ def find_candidates(docs: DataFrame, *kept: str, path_column: str | None = None)
     with a finding are split into words.
     """
     path = F.coalesce(F.col(path_column).cast("string"), F.lit("")) if path_column else F.lit("")
-    rows = docs.where(F.col("text").rlike(CANDIDATE)).select(*kept, path.alias("path"), F.split("text", r"\s+").alias("words"))
+    rows = docs.where(F.col("text").rlike(CANDIDATE) | F.col("text").rlike(ANNOUNCED)).select(*kept, path.alias("path"), F.split("text", r"\s+").alias("words"))
     around = lambda at, *steps: F.concat_ws(" ", *(F.get("words", at + step) for step in steps))
+
+    def values(word: Column, at: Column) -> Column:
+        near = around(at, -2, -1, 0)
+        announced = F.when(near.contains("=") | near.contains(":"), F.regexp_extract(near, ANNOUNCED_VALUE, 1))
+        announced = F.coalesce(announced, F.lit(""))
+        others = F.filter(F.regexp_extract_all(word, F.lit(CANDIDATE), F.lit(0)), lambda value: ~announced.contains(value))
+        return F.when(announced == "", others).otherwise(F.concat(F.array(announced), others))
+
     found = F.transform(
         "words",
         lambda word, at: F.struct(
             at.alias("place"),
-            F.regexp_extract_all(word, F.lit(CANDIDATE), F.lit(0)).alias("values"),
+            values(word, at).alias("values"),
             around(at, -2, -1, 0).alias("before"),
             around(at, 1, 2).alias("after"),
         ),
@@ -108,11 +120,17 @@ def labelled_findings(spark, dictionary: list[str], rows: int = TRAINING_FINDING
         (1.0, F.concat(F.lit("AKIA"), F.substring(F.upper(mixed), 1, 16))),
         (1.0, F.concat(F.lit("api_key: "), mixed)),
         (1.0, F.concat(F.lit("secret "), F.substring(mixed, 1, 24))),
+        (1.0, F.concat(F.lit("password="), F.substring(mixed, 1, 9))),
+        (1.0, F.concat(F.lit("pwd: "), word("a"), digits)),
+        (1.0, F.concat(F.lit("password: "), F.substring(mixed, 1, 6), F.lit("&"), F.substring(mixed, 7, 4))),
+        (1.0, F.concat(F.lit("passphrase="), F.concat_ws("-", word("a"), word("b"), word("c"), word("h")))),
+        (0.0, F.concat(F.lit("password: "), word("a"))),
+        (0.0, F.concat(F.lit("author: "), word("a"))),
         (0.0, F.concat(F.lit("commit "), hexadecimal)),
         (0.0, F.concat(F.lit("sha256 checksum "), digest)),
         (0.0, F.concat_ws("_", word("a"), word("b"), word("c"), digits)),
         (0.0, F.concat(F.lit("/"), F.concat_ws("/", word("a"), word("b"), word("c")), digits)),
-        (0.0, F.concat(F.lit("password="), word("a"), F.lit("-"), word("b"), F.lit("-"), word("c"), F.lit("-123"))),
+        (0.0, F.concat(F.lit("page="), word("a"), F.lit("-"), word("b"), F.lit("-"), word("c"), F.lit("-123"))),
         (0.0, F.concat(F.lit("token = xxxxxxxxxxxx"), digits)),
     ]
     kind = F.pmod("id", F.lit(len(forms)))

@@ -16,8 +16,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dropmart.llm.scratch import hashed_sample
-
 CHARACTERS = r"[A-Za-z0-9+/_\-]"
 CANDIDATE = rf"(?<!{CHARACTERS})(?=[A-Za-z+/_\-]*+[0-9])(?=[0-9+/_\-]*+[A-Za-z]){CHARACTERS}{{12,}}+={{0,2}}"
 SECRET_CUES = r"(?i)passw|passphrase|pwd|secret|token|api.?key|auth|credential|private"
@@ -25,11 +23,11 @@ SECRET_CUES = r"(?i)passw|passphrase|pwd|secret|token|api.?key|auth|credential|p
 ANNOUNCED = rf"(?i)(?:{SECRET_CUES[4:]})[\w.\-]*[\"']?\s?[=:]+"
 ANNOUNCED_VALUE = rf"{ANNOUNCED}\s?[\"']?([^\s\"']*[^\s\"',;.)}}\]])\S*$"
 HARMLESS_CUES = r"(?i)commit|sha-?\d|md5|hash|checksum|digest|uuid|version|example|revision|build"
-HARMLESS_PATHS = r"(?i)test|example|sample|fixture|\.lock|vendor"
+HARMLESS_PATHS = r"(?i)(?:^|[/_.\-])(?:tests?|examples?|samples?|fixtures?|vendor|lock)(?:$|[/_.\-])"
 FEATURES = ["size", "digits", "capitals", "changes", "variety", "coverage", "secret_cue", "harmless_cue", "harmless_path"]
-TRAINING_DOCUMENTS = 400
 TRAINING_FINDINGS = 8_000
 DICTIONARY_WORDS = 2_000
+MADE_UP_WORDS = 1_000
 MIN_SCORE = 0.5
 MASK = "[secret]"
 
@@ -77,7 +75,7 @@ def with_features(findings: DataFrame, dictionary: list[str]) -> DataFrame:
     value = F.col("value")
     surroundings = F.concat_ws(" ", F.replace("before", value, F.lit(" ")), "after")
     letters = F.regexp_extract_all(F.lower(value), F.lit("[a-z]{3,}"), F.lit(0))
-    known = F.array_intersect(letters, F.array(*map(F.lit, dictionary)).cast("array<string>"))
+    known = F.array_intersect(letters, F.split(F.lit(" ".join(dictionary)), " "))
     covered = F.aggregate(known, F.lit(0), lambda total, word: total + F.length(word))
     change = r"(?<=[a-z])(?=[A-Z0-9])|(?<=[A-Z])(?=[a-z0-9])|(?<=[0-9])(?=[A-Za-z])"
     features = {
@@ -95,9 +93,8 @@ def with_features(findings: DataFrame, dictionary: list[str]) -> DataFrame:
 
 
 def common_words(docs: DataFrame) -> list[str]:
-    """The most frequent longer words of about ``TRAINING_DOCUMENTS`` documents."""
-    sample = hashed_sample(docs, TRAINING_DOCUMENTS, "_id").select("text")
-    words = sample.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit("[a-z]{3,}"), F.lit(0))).alias("word"))
+    """The ``DICTIONARY_WORDS`` most frequent longer words of all documents."""
+    words = docs.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit("[a-z]{3,}"), F.lit(0))).alias("word"))
     top = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(DICTIONARY_WORDS)
     return [row["word"] for row in top.collect()]
 
@@ -105,10 +102,10 @@ def common_words(docs: DataFrame) -> list[str]:
 def labelled_findings(spark, dictionary: list[str], rows: int = TRAINING_FINDINGS) -> DataFrame:
     """``text`` and ``label`` of made-up findings: secrets (1.0) in their usual forms and what is mistaken for them (0.0).
 
-    Random strings come from hashes and ordinary ones from the words of ``dictionary``. Use
+    Random strings come from hashes and ordinary ones from the first words of ``dictionary``. Use
     findings that people have labelled, in the same columns, where there are any.
     """
-    words = F.array(*map(F.lit, dictionary or ["word"]))
+    words = F.split(F.lit(" ".join(dictionary[:MADE_UP_WORDS] or ["word"])), " ")
     word = lambda salt: F.get(words, F.pmod(F.xxhash64("id", F.lit(salt)), F.size(words)).cast("int"))
     digits = F.pmod(F.xxhash64("id"), F.lit(9000)) + 1000
     digest = F.sha2(F.col("id").cast("string"), 256)
@@ -139,6 +136,13 @@ def labelled_findings(spark, dictionary: list[str], rows: int = TRAINING_FINDING
     return spark.range(rows).select(text.alias("text"), pick(lambda form: F.lit(form[0])).cast("double").alias("label"))
 
 
+def in_paths(labelled: DataFrame) -> DataFrame:
+    """``labelled`` with a made-up ``path``. A quarter lies in folders of tests and examples, where nothing is secret."""
+    harmless = F.pmod(F.xxhash64("text", F.lit("path")), F.lit(4)) == 0
+    path = F.when(harmless, F.lit("tests/fixtures/settings")).otherwise(F.lit("src/settings"))
+    return labelled.select("text", F.when(harmless, 0.0).otherwise(F.col("label")).alias("label"), path.alias("path"))
+
+
 def train(labelled: DataFrame, dictionary: list[str], path_column: str | None = None) -> RandomForestClassificationModel:
     """A random forest for the findings in ``labelled`` (``text``, ``label`` 0.0 or 1.0)."""
     findings = with_features(find_candidates(labelled, "label", path_column=path_column), dictionary)
@@ -154,23 +158,38 @@ def score_findings(findings: DataFrame, model: RandomForestClassificationModel,
     return scored.select(*findings.columns, "score")
 
 
-def scan(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", path_column: str | None = None) -> DataFrame:
+def scan(
+    docs: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    path_column: str | None = None,
+    labelled: DataFrame | None = None,
+) -> DataFrame:
     """Every finding in every document: ``(id_column, place, value, score, is_secret)``.
 
-    A NULL or empty text has no findings. Repeated rows give repeated findings.
+    The forest is trained on ``labelled`` (``text``, ``label`` 0.0 or 1.0 and, if known, ``path``), or else on made-up
+    findings. A NULL or empty text has no findings. Repeated rows give repeated findings.
     """
     path = F.col(path_column) if path_column else F.lit("")
     docs = docs.select(F.col(id_column).alias("_id"), F.col(text_column).alias("text"), path.alias("_path"))
     dictionary = common_words(docs)
-    model = train(labelled_findings(docs.sparkSession, dictionary), dictionary)
+    if labelled is None:
+        labelled = in_paths(labelled_findings(docs.sparkSession, dictionary))
+    model = train(labelled, dictionary, "path" if "path" in labelled.columns else None)
     scored = score_findings(find_candidates(docs, "_id", path_column="_path"), model, dictionary)
     secret = F.col("score") >= MIN_SCORE
     return scored.select(F.col("_id").alias(id_column), "place", "value", "score", secret.alias("is_secret"))
 
 
-def mask_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", path_column: str | None = None) -> DataFrame:
+def mask_secrets(
+    docs: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    path_column: str | None = None,
+    labelled: DataFrame | None = None,
+) -> DataFrame:
     """All documents in their own columns, with every secret in their text replaced by ``MASK``."""
-    found = scan(docs, id_column, text_column, path_column).where("is_secret")
+    found = scan(docs, id_column, text_column, path_column, labelled).where("is_secret")
     values = F.array_sort(F.collect_set(F.struct((-F.length("value")).alias("order"), "value")))
     found = found.groupBy(F.col(id_column).alias("_id")).agg(values.alias("_secrets"))
     text = docs[text_column]

@@ -14,6 +14,8 @@ from dropmart.llm import (
     packing,
     quality,
     secret_scan,
+    source_audit,
+    token_counts,
     top_k,
     warc,
 )
@@ -81,3 +83,14 @@ def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every string in the documents that looks like a secret, with the forest's verdict."""
     return secret_scan.scan(spark.read.parquet(f"{folder}/documents.parquet"), path_column="source")
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's size in bytes and tokens, and whether it has more than 4096 tokens."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    return token_counts.token_counts(docs, token_counts.tokenizer_model("piece_bpe_32k.model"), limit=4096)
+
+
+def audited_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How the words of each source differ from those of other sources and of its language."""
+    return source_audit.audit_sources(spark.read.parquet(f"{folder}/documents.parquet"))

@@ -54,12 +54,11 @@ def terms_of(text: bytes) -> list[bytes]:
 def _document_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(lang, term, docs): in how many of the task's documents a term stands, in parts."""
 
-    def part() -> pa.RecordBatch:
-        langs = [lang for lang, terms in counts.items() for _ in terms]
-        terms = [term for terms in counts.values() for term in terms]
-        docs = [n for terms in counts.values() for n in terms.values()]
-        columns = [pa.array(langs, pa.binary()), pa.array(terms, pa.binary()), pa.array(docs, pa.int64())]
-        return pa.record_batch(columns, names=["lang", "term", "docs"])
+    def parts() -> Iterator[pa.RecordBatch]:
+        for lang, terms in counts.items():
+            columns = [pa.repeat(lang, len(terms)), pa.array(list(terms), pa.binary()), pa.array(terms.values(), pa.int64())]
+            yield pa.record_batch(columns, names=["lang", "term", "docs"])
+        counts.clear()
 
     counts: dict[bytes, Counter] = defaultdict(Counter)
     gathered = 0
@@ -70,10 +69,9 @@ def _document_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             terms.update(set(terms_of(text.as_py())))
             gathered += len(terms)
             if gathered >= GATHERED:
-                yield part()
-                counts.clear()
+                yield from parts()
                 gathered = 0
-    yield part()
+    yield from parts()
 
 
 def _compiled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,6 +124,19 @@ class Ordinals:
         return self.tables[(ordinal >> 32) - self.number].key(ordinal & 0xFFFFFFFF).rpartition(b"\0")[2]
 
 
+class KnownPlaces(dict):
+    """The ordinals of a language's terms, looked up on first use; -1 for terms that the transducers lack."""
+
+    def __init__(self, ordinals: Ordinals, lang: bytes) -> None:
+        super().__init__()
+        self.ordinals, self.lang = ordinals, lang
+
+    def __missing__(self, term: bytes) -> int:
+        place = self.ordinals.of(self.lang, term)
+        self[term] = place = -1 if place is None else place
+        return place
+
+
 def _passes(blocks: DataFrame, loaded_bytes: int, use: Callable[[Broadcast, int, int], DataFrame]) -> DataFrame:
     """All rows of ``use(transducers, first number, number beyond the last)``, called for as many as fit in memory at a time."""
     plan = sorted((bytes(first), size) for first, size in blocks.select("first", "size").collect())
@@ -148,26 +159,22 @@ def _passes(blocks: DataFrame, loaded_bytes: int, use: Callable[[Broadcast, int,
 
 def _recount(docs: DataFrame, shipped: Broadcast) -> DataFrame:
     """(lang, source, ordinal, n): how often each source uses the terms of the loaded transducers."""
-    schema = pa.schema([("lang", pa.binary()), ("source", pa.binary()), ("ordinal", pa.int64()), ("n", pa.int64())])
-
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ordinals = Ordinals(*shipped.value)
-        places: dict[tuple[bytes, bytes], int | None] = {}
+        places: dict[bytes, KnownPlaces] = {}
         counts: dict[tuple[bytes, bytes], Counter] = defaultdict(Counter)
         gathered = 0
 
-        def part() -> Iterator[pa.RecordBatch]:
+        def parts() -> Iterator[pa.RecordBatch]:
             for (lang, source), terms in counts.items():
-                found = []
-                for term, n in terms.items():
-                    if (lang, term) not in places:
-                        places[lang, term] = ordinals.of(lang, term)
-                    if (place := places[lang, term]) is not None:
-                        found.append((place, n))
-                columns = [[lang] * len(found), [source] * len(found), [place for place, _ in found], [n for _, n in found]]
-                yield pa.record_batch(columns, schema=schema)
+                known = places.setdefault(lang, KnownPlaces(ordinals, lang))
+                found = np.fromiter(map(known.__getitem__, terms), np.int64, len(terms))
+                times = np.fromiter(terms.values(), np.int64, len(terms))[found >= 0]
+                found = found[found >= 0]
+                columns = [pa.repeat(lang, found.size), pa.repeat(source, found.size), pa.array(found), pa.array(times)]
+                yield pa.record_batch(columns, names=["lang", "source", "ordinal", "n"])
             counts.clear()
-            if len(places) > 2 * GATHERED:
+            if sum(map(len, places.values())) > 2 * GATHERED:
                 places.clear()
 
         for batch in batches:
@@ -177,9 +184,9 @@ def _recount(docs: DataFrame, shipped: Broadcast) -> DataFrame:
                 terms.update(terms_of(text.as_py()))
                 gathered += len(terms)
                 if gathered >= GATHERED:
-                    yield from part()
+                    yield from parts()
                     gathered = 0
-        yield from part()
+        yield from parts()
 
     found = docs.mapInArrow(counted, "lang binary, source binary, ordinal long, n long")
     return found.groupBy("lang", "source", "ordinal").agg(F.sum("n").alias("n"))
@@ -199,9 +206,14 @@ def _spelled(ranked: DataFrame, shipped: Broadcast) -> DataFrame:
 
 
 def _share(count: str, total: str) -> Column:
-    """The scaled, smoothed frequency of a term seen ``count`` times among ``total``. Decimals keep it exact."""
+    """The scaled, smoothed frequency of a term seen ``count`` times among ``total``.
+
+    Counts whose scaled value exceeds 64 bits are divided as decimals, so that it is exact for all.
+    """
+    plain = f"{SCALE} * ({count} + 1) div ({total} + terms)"
     above = f"cast({SCALE} as decimal(10, 0)) * (cast({count} as decimal(19, 0)) + 1)"
-    return F.expr(f"1 + ({above}) div cast({total} + terms as decimal(19, 0))")
+    exact = f"({above}) div cast({total} + terms as decimal(19, 0))"
+    return F.expr(f"1 + if({count} < {(2**63 - 1) // SCALE - 1}, {plain}, {exact})")
 
 
 def _pair_values(rows: pd.DataFrame) -> pd.DataFrame:

@@ -12,9 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dropmart.operators import checks, marts, merge, normalize, profiles
+from dropmart.operators import addresses, baskets, checks, marts, merge, normalize, profiles
 from dropmart.operators.financials import order_financials as _order_financials
-from dropmart.plans import incremental, jobs
+from dropmart.plans import incremental, jobs, keyed_load, restatement
 from dropmart.schemas import NORMALIZED_SCHEMAS, ORDER_ITEM_SCHEMA, ORDERS_SCHEMA
 from dropmart.sources.export import conform_export, read_export
 from dropmart.sources.storage import new_run_folder, write_table
@@ -204,9 +204,23 @@ def late_rows_report(spark: SparkSession, folder: str) -> DataFrame:
     return merge.late_rows_report(_export(spark, folder), read_loaded(spark, folder).orders)
 
 
+def items_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.items_bought_together(read_loaded(spark, folder).order_item)
+
+
 # Merges of an export batch into the loaded tables
 
 
+def mart_orders_address_in_force(spark: SparkSession, folder: str) -> DataFrame:
+    export = _export(spark, folder)
+    return addresses.mart_orders_address_in_force(merge.merge_tables(read_loaded(spark, folder), export), export)
+
+
+def mart_restatement_report(spark: SparkSession, folder: str) -> DataFrame:
+    loaded, export = read_loaded(spark, folder), _export(spark, folder)
+    return restatement.mart_restatement_report(loaded, merge.merge_tables(loaded, export), export)
+
+
 def merge_export_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Write the merged order headers to a new folder and return them as stored."""
     target = new_run_folder(spark, "merge_export_orders")
@@ -248,6 +262,10 @@ def load_normalized(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.load_normalized(spark, export_path(folder), new_run_folder(spark, "load_normalized"))
 
 
+def load_keyed_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return keyed_load.load_keyed_tables(spark, _export(spark, folder), new_run_folder(spark, "load_keyed_tables"))
+
+
 def build_marts(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.build_marts(spark, read_loaded(spark, folder), new_run_folder(spark, "build_marts"))
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from dropmart.functions.calendar import day_parts
 from dropmart.operators.normalize import normalize_table
 from dropmart.schemas import ORDER_ITEM_COLUMNS, ORDERS_COLUMNS
+from dropmart.sources.tables import Tables
 
 
 def batch_order_ids(batch: DataFrame) -> DataFrame:
@@ -55,6 +56,16 @@ def merge_entity(current: DataFrame, batch: DataFrame, name: str) -> DataFrame:
     )
 
 
+def merge_tables(loaded: Tables, batch: DataFrame) -> Tables:
+    """The tables that the marts read, after the batch."""
+    return Tables(
+        orders=merge_orders(loaded.orders, batch),
+        order_item=merge_lines(loaded.order_item, batch),
+        store=merge_entity(loaded.store, batch, "store"),
+        item=merge_entity(loaded.item, batch, "item"),
+    )
+
+
 ENTITY_ATTRIBUTES = {
     "users": ("user_id", "user_phone", None),
     "drivers": ("driver_id", "driver_phone", None),

@@ -8,7 +8,10 @@ filters into the Parquet scan.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,29 +19,51 @@ from pyspark.sql import types as T
 
 from dropmart.schemas import EXPORT_COLUMNS, EXPORT_SCHEMA
 
+# Files whose footers are read at the same time.
+FOOTERS_AT_ONCE = 32
+
 
 class MissingColumnsError(ValueError):
     """The export lacks columns the load reads."""
 
 
-def _check_columns(found: T.StructType, required: list[str]) -> None:
+def _check_columns(found: T.StructType, required: list[str], where: str = "export") -> None:
     missing = [c for c in required if c not in found.fieldNames()]
     if missing:
-        raise MissingColumnsError(f"export lacks load columns: {', '.join(missing)}")
+        raise MissingColumnsError(f"{where} lacks load columns: {', '.join(missing)}")
+
+
+def _stored_schemas(spark: SparkSession, path: str) -> dict[str, T.StructType]:
+    """The schema of every file of the export.
+
+    Spark infers a folder's schema from one file and reads what others lack as NULL.
+    Here executors read the footer of each file, many at a time.
+    """
+    listed = spark.read.parquet(path)
+    files = [unquote(file) for file in listed.inputFiles()]
+    if len(files) < 2:
+        return {path: listed.schema}
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as readers:
+        return dict(zip(files, readers.map(lambda file: spark.read.parquet(file).schema, files)))
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
     """The export's 25 load columns with their declared types.
 
-    Repeated rows are kept. A missing load column is an error rather than a
-    column of NULLs. If the files already hold the declared types, the scan is
-    typed and pruned; otherwise, as with exports that write ids as
-    floating-point numbers, values are conformed and NaN becomes NULL.
+    Repeated rows are kept. A load column that any of the files lacks is an error
+    rather than a column of NULLs. Files that hold the declared types are read in one
+    typed and pruned scan. Others, such as those with ids written as floating-point
+    numbers, are conformed, and NaN becomes NULL.
     """
-    raw = read_export_raw(spark, path)
-    if any(raw.schema[field.name].dataType != field.dataType for field in EXPORT_SCHEMA.fields):
-        return conform(raw)
-    return spark.read.schema(EXPORT_SCHEMA).parquet(path)
+    alike: dict[tuple, list[str]] = {}
+    for file, schema in _stored_schemas(spark, path).items():
+        _check_columns(schema, EXPORT_COLUMNS, file)
+        alike.setdefault(tuple(schema[name].dataType for name in EXPORT_COLUMNS), []).append(file)
+    declared = tuple(field.dataType for field in EXPORT_SCHEMA.fields)
+    if alike.keys() == {declared}:
+        return spark.read.schema(EXPORT_SCHEMA).parquet(path)
+    parts = [conform(spark.read.parquet(*files).select(*EXPORT_COLUMNS)) for files in alike.values()]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def read_export_raw(spark: SparkSession, path: str) -> DataFrame:

@@ -248,11 +248,19 @@ def upsert_dimensions(spark: SparkSession, folder: str) -> DataFrame:
     return merge.entity_rows(stored)
 
 
+def _refreshed_mart(spark: SparkSession, folder: str, mart: str) -> DataFrame:
+    """Store the loaded tables and a daily mart, then merge the export and refresh affected days."""
+    state = new_run_folder(spark, f"incremental-{mart}")
+    incremental.initialize_state(spark, read_loaded(spark, folder), state, (mart,))
+    return incremental.refresh_incremental(spark, state, _export(spark, folder), (mart,))
+
+
 def incremental_mart_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the loaded tables and their mart, then merge the export and refresh affected days."""
-    state = new_run_folder(spark, "incremental_mart_refresh")
-    incremental.initialize_state(spark, read_loaded(spark, folder), state)
-    return incremental.refresh_incremental(spark, state, _export(spark, folder))
+    return _refreshed_mart(spark, folder, "mart_orders")
+
+
+def incremental_mart_items_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    return _refreshed_mart(spark, folder, "mart_items")
 
 
 # Batch jobs

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 from collections import Counter
 from datetime import datetime
 from decimal import Decimal as D
@@ -144,7 +145,7 @@ def test_incremental_refresh_rerun_after_partial_state_write(spark, scratch):
     spark.read.parquet(f"{clean}/mart_orders").write.mode("overwrite").partitionBy("year", "month", "day").parquet(
         f"{state}/mart_orders"
     )
-    spark.read.parquet(f"{clean}/orders").write.mode("overwrite").parquet(f"{state}/orders")
+    spark.read.parquet(f"{clean}/orders").write.mode("overwrite").partitionBy("home").parquet(f"{state}/orders")
     rerun = incremental.refresh_incremental(spark, state, batch)
     assert rows_of(rerun) == expected
     assert rows_of(rerun) == rows_of(marts.mart_orders(incremental.read_state(spark, state)))
@@ -162,14 +163,25 @@ def test_incremental_refresh_clears_the_null_day(spark, scratch):
     assert rows_of(refreshed) == rows_of(marts.mart_orders(incremental.read_state(spark, state)))
 
 
-@pytest.mark.parametrize("stopped_at", incremental.STATE_TABLES)
-def test_incremental_refresh_recovers_from_a_stop_inside_a_table_write(spark, scratch, monkeypatch, stopped_at):
-    batch = _batch(spark, [r[:3] + (9,) + r[4:] for r in export_rows() if r[0] == 2])
-    clean, state = f"{scratch}/clean", f"{scratch}/state"
-    for folder in (clean, state):
-        incremental.initialize_state(spark, _edge_tables(spark), folder)
-    expected = rows_of(incremental.refresh_incremental(spark, clean, batch))
-    write = incremental.write_table
+def _order2_batch(spark):
+    return _batch(spark, [r[:3] + (9,) + r[4:] for r in export_rows() if r[0] == 2])
+
+
+@pytest.fixture(scope="module")
+def states(spark, tmp_path_factory):
+    """A state folder before a refresh, and a copy after it."""
+    before, after = (str(tmp_path_factory.mktemp("states") / name) for name in ("before", "after"))
+    incremental.initialize_state(spark, _edge_tables(spark), before)
+    shutil.copytree(before, after)
+    incremental.refresh_incremental(spark, after, _order2_batch(spark))
+    return before, after
+
+
+@pytest.mark.parametrize("stopped_at", ["orders", "order_item", "store", "mart_items"])
+def test_incremental_refresh_recovers_from_a_stop_inside_a_table_write(spark, scratch, monkeypatch, states, stopped_at):
+    batch, state, (before, clean) = _order2_batch(spark), f"{scratch}/state", states
+    shutil.copytree(before, state)
+    write, replace = incremental.write_table, incremental.replace_partitions
 
     def stopping(df, path, *partitions):
         if path == f"{state}/{stopped_at}":
@@ -177,10 +189,53 @@ def test_incremental_refresh_recovers_from_a_stop_inside_a_table_write(spark, sc
             raise KeyboardInterrupt
         write(df, path, *partitions)
 
+    def stopping_partitions(rows, path, keys, touched):
+        if path == f"{state}/{stopped_at}":
+            empty = rows.drop(*keys).limit(0)
+            for day in touched.collect():
+                write(empty, path + "".join(f"/{key}={day[key]}" for key in keys))
+            raise KeyboardInterrupt
+        replace(rows, path, keys, touched)
+
     monkeypatch.setattr(incremental, "write_table", stopping)
+    monkeypatch.setattr(incremental, "replace_partitions", stopping_partitions)
     with pytest.raises(KeyboardInterrupt):
         incremental.refresh_incremental(spark, state, batch)
-    monkeypatch.setattr(incremental, "write_table", write)
-    assert rows_of(incremental.refresh_incremental(spark, state, batch)) == expected
-    for name in incremental.STATE_TABLES:
+    monkeypatch.undo()
+    incremental.refresh_incremental(spark, state, batch)
+    for name in incremental.STATE_TABLES + MART_TABLES:
         assert rows_of(spark.read.parquet(f"{state}/{name}")) == rows_of(spark.read.parquet(f"{clean}/{name}"))
+
+
+def _files(state, table):
+    return {os.path.join(path, file) for path, _, files in os.walk(f"{state}/{table}") for file in files if file.endswith(".parquet")}
+
+
+def test_both_marts_follow_a_batch_and_other_files_stay(spark, scratch):
+    state = f"{scratch}/state"
+    incremental.initialize_state(spark, _edge_tables(spark), state)
+    before = {name: _files(state, name) for name in ("orders", "order_item", *MART_TABLES)}
+    # Order 6 of day 3 has more units now, and item 10 (sold on days 1, 2 and unknown) a new title.
+    more = [r[:20] + (5,) + r[21:] for r in export_rows() if r[0] == 6]
+    titled = [(None,) * 17 + (10, "Whole milk", "Dairy") + (None,) * 5]
+    batch = _batch(spark, more + titled)
+    incremental.refresh_incremental(spark, state, batch)
+    merged = incremental.read_state(spark, state)
+    for mart in MART_TABLES:
+        assert rows_of(incremental.read_state_mart(spark, state, mart)) == rows_of(getattr(marts, mart)(merged))
+    after = {name: _files(state, name) for name in before}
+    for name in ("orders", "order_item"):
+        assert {path for path in before[name] - after[name] if "home=2025-01-03" not in path} == set()
+    assert all("day=3" in path for path in before["mart_orders"] - after["mart_orders"])
+    # The same batch again finds nothing to rewrite.
+    incremental.refresh_incremental(spark, state, batch)
+    assert {name: _files(state, name) for name in before} == after
+
+
+def test_incremental_refresh_takes_lines_that_came_before_their_header(spark, scratch):
+    tables, state = _edge_tables(spark), f"{scratch}/state"
+    loose = Tables(tables.orders.where("order_id != 6"), tables.order_item, tables.store, tables.item)
+    incremental.initialize_state(spark, loose, state)
+    incremental.refresh_incremental(spark, state, _batch(spark, [r for r in export_rows() if r[0] == 6]))
+    for mart in MART_TABLES:
+        assert rows_of(incremental.read_state_mart(spark, state, mart)) == rows_of(getattr(marts, mart)(tables))

@@ -124,30 +124,32 @@ def token_pieces(
 def fillings(counts: dict[int, int], room: int, effort: int = 2000) -> list[tuple[int, tuple[int, ...]]]:
     """Undominated ways to fill ``room``: ``(waste, lengths)`` from least to most waste.
 
-    The first one tried is the best fit: always the longest piece that still fits.
-    A branch is cut if all shorter pieces together can't beat the least waste so
-    far, and the search ends at a perfect filling or after ``effort`` steps.
+    The first one tried is the best fit: always the longest piece that still fits, as
+    often as it does. Each step settles one length, first with all copies that fit and
+    later with fewer. A branch is cut if all shorter pieces together can't beat the
+    least waste so far, and the search ends at a perfect filling or after ``effort`` steps.
     """
     lengths = sorted(counts)
     below = np.cumsum([0] + [length * counts[length] for length in lengths]).tolist()
-    found: list[tuple[int, tuple[int, ...]]] = []
+    found: list[tuple[int, tuple[tuple[int, int], ...]]] = []
     least = room + 1
-    stack: list[tuple[int, int, tuple[int, ...]]] = [(room, len(lengths), ())]
+    # Room left, how many lengths may still be used, and the most copies of the longest of them.
+    stack: list[tuple[int, int, int, tuple[tuple[int, int], ...]]] = [(room, len(lengths), room, ())]
     while stack and effort and least:
         effort -= 1
-        left, top, chosen = stack.pop()
+        left, top, most, chosen = stack.pop()
         at = bisect_right(lengths, left, hi=top) - 1
-        while at >= 0 and chosen.count(lengths[at]) >= counts[lengths[at]]:
-            at -= 1
         if at < 0:
             if left < least or (left == least and len(found) < 8):
                 least = left
                 found.append((left, chosen))
             continue
-        if left - below[at] < least:
-            stack.append((left, at, chosen))
-        stack.append((left - lengths[at], at + 1, (*chosen, lengths[at])))
-    return sorted(found)
+        length = lengths[at]
+        copies = min(counts[length], left // length, most if at == top - 1 else room)
+        if copies and left - below[at] - (copies - 1) * length < least:
+            stack.append((left, at + 1, copies - 1, chosen))
+        stack.append((left - copies * length, at, room, (*chosen, (length, copies)) if copies else chosen))
+    return sorted((waste, tuple(length for length, copies in chosen for _ in range(copies))) for waste, chosen in found)
 
 
 def plan_sequences(histogram: dict[int, int], capacity: int, effort: int = 20_000) -> list[tuple[tuple[int, ...], int]]:
@@ -156,35 +158,47 @@ def plan_sequences(histogram: dict[int, int], capacity: int, effort: int = 20_00
     Bin completion: the longest piece left gets the filling with the least waste,
     as often as the counts allow. Where every filling wastes room, the others are
     tried as well, unless even perfect fillings of the rest couldn't beat the best
-    plan so far. The first dive gives a full plan; ``effort`` bounds the steps after it.
+    plan so far. The first dive gives a full plan, the best fit; ``effort`` bounds all steps after it.
     """
-    total = sum(length * count for length, count in histogram.items())
-    fewest, best = None, None
-    stack = [({length: n for length, n in histogram.items() if n}, None, 0, total)]
-    while stack and (best is None or effort > 0):
-        counts, plan, used, left = stack.pop()
-        effort -= 1
-        if fewest is not None and used - (-left // capacity) >= fewest:
-            continue
-        if not counts:
-            fewest, best = used, plan
-            if fewest == -(-total // capacity):
-                break
-            continue
+    counts = {length: n for length, n in histogram.items() if n}
+    left = sum(length * count for length, count in counts.items())
+    enough, used, fewest = -(-left // capacity), 0, None
+    best: list[tuple[tuple[int, ...], int]] = []
+    chosen: list[tuple[tuple[int, ...], int]] = []
+
+    def completions() -> Iterator[tuple[int, ...]]:
+        """The sequences to try next around the longest piece left, none where the plan can't get better."""
+        if not counts or (fewest is not None and used - (-left // capacity) >= fewest):
+            return iter(())
         longest = max(counts)
         others = {length: n - (length == longest) for length, n in counts.items() if n > (length == longest)}
         options = fillings(others, capacity - longest)
-        for _, filling in reversed(options[:1] if options[0][0] == 0 or len(counts) > 64 else options):
-            need = Counter((longest, *filling))
-            times = min(counts[length] // n for length, n in need.items())
-            rest = {length: n - times * need[length] for length, n in counts.items() if n > times * need[length]}
-            spent = times * sum(length * n for length, n in need.items())
-            stack.append((rest, (plan, (longest, *filling), times), used + times, left - spent))
-    steps = []
-    while best:
-        best, lengths, times = best
-        steps.append((lengths, times))
-    return steps[::-1]
+        return iter([(longest, *filling) for _, filling in (options[:1] if options[0][0] == 0 else options)])
+
+    levels = [completions()]
+    while levels and (fewest is None or (effort > 0 and fewest > enough)):
+        effort -= fewest is not None
+        lengths = next(levels[-1], None)
+        if lengths is None:
+            levels.pop()
+            if chosen:
+                lengths, times = chosen.pop()
+                for length in lengths:
+                    counts[length] = counts.get(length, 0) + times
+                used, left = used - times, left + times * sum(lengths)
+            continue
+        need = Counter(lengths)
+        times = min(counts[length] // n for length, n in need.items())
+        for length, n in need.items():
+            counts[length] -= times * n
+            if not counts[length]:
+                del counts[length]
+        used, left = used + times, left - times * sum(lengths)
+        chosen.append((lengths, times))
+        if not counts and (fewest is None or used < fewest):
+            fewest, best = used, chosen.copy()
+        levels.append(completions())
+    return best
 
 
 def _places(plan: list[tuple[tuple[int, ...], int]]) -> dict[str, np.ndarray]:

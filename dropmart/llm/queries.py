@@ -82,7 +82,7 @@ def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every string in the documents that looks like a secret, with the forest's verdict."""
-    return secret_scan.scan(spark.read.parquet(f"{folder}/documents.parquet"), path_column="source")
+    return secret_scan.scan(spark.read.parquet(f"{folder}/documents.parquet"))
 
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,6 +30,9 @@ DICTIONARY_WORDS = 2_000
 MADE_UP_WORDS = 1_000
 MIN_SCORE = 0.5
 MASK = "[secret]"
+# No letter or digit goes on before or after a value that starts or ends with one.
+WORD_STARTS = "(?:(?<![A-Za-z0-9])|(?![A-Za-z0-9]))"
+WORD_ENDS = "(?:(?![A-Za-z0-9])|(?<![A-Za-z0-9]))"
 
 
 def find_candidates(docs: DataFrame, *kept: str, path_column: str | None = None) -> DataFrame:
@@ -137,10 +140,15 @@ def labelled_findings(spark, dictionary: list[str], rows: int = TRAINING_FINDING
 
 
 def in_paths(labelled: DataFrame) -> DataFrame:
-    """``labelled`` with a made-up ``path``. A quarter lies in folders of tests and examples, where nothing is secret."""
-    harmless = F.pmod(F.xxhash64("text", F.lit("path")), F.lit(4)) == 0
-    path = F.when(harmless, F.lit("tests/fixtures/settings")).otherwise(F.lit("src/settings"))
-    return labelled.select("text", F.when(harmless, 0.0).otherwise(F.col("label")).alias("label"), path.alias("path"))
+    """``labelled`` with a made-up ``path``.
+
+    A quarter lies in folders of tests and examples. Short passwords there are taken for
+    placeholders; long random keys are secrets in any folder.
+    """
+    examples = F.pmod(F.xxhash64("text", F.lit("path")), F.lit(4)) == 0
+    path = F.when(examples, F.lit("tests/fixtures/settings")).otherwise(F.lit("src/settings"))
+    placeholder = examples & ~F.col("text").rlike("[A-Za-z0-9]{16}")
+    return labelled.select("text", F.when(placeholder, 0.0).otherwise(F.col("label")).alias("label"), path.alias("path"))
 
 
 def train(labelled: DataFrame, dictionary: list[str], path_column: str | None = None) -> RandomForestClassificationModel:
@@ -188,11 +196,16 @@ def mask_secrets(
     path_column: str | None = None,
     labelled: DataFrame | None = None,
 ) -> DataFrame:
-    """All documents in their own columns, with every secret in their text replaced by ``MASK``."""
+    """All documents in their own columns, with every secret in their text replaced by ``MASK``.
+
+    A secret is replaced wherever its document repeats it as a word of its own, not inside other words.
+    """
     found = scan(docs, id_column, text_column, path_column, labelled).where("is_secret")
     values = F.array_sort(F.collect_set(F.struct((-F.length("value")).alias("order"), "value")))
     found = found.groupBy(F.col(id_column).alias("_id")).agg(values.alias("_secrets"))
     text = docs[text_column]
-    masked = F.aggregate(found["_secrets"], text, lambda text, one: F.replace(text, one["value"], F.lit(MASK)))
+    quoted = lambda value: F.concat(F.lit(r"\Q"), F.replace(value, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
+    pattern = lambda value: F.concat(F.lit(WORD_STARTS), quoted(value), F.lit(WORD_ENDS))
+    masked = F.aggregate(found["_secrets"], text, lambda text, one: F.regexp_replace(text, pattern(one["value"]), F.lit(MASK)))
     columns = [F.coalesce(masked, text).alias(c) if c == text_column else docs[c] for c in docs.columns]
     return docs.join(found, docs[id_column].eqNullSafe(found["_id"]), "left").select(*columns)

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dropmart.operators import addresses, baskets, checks, marts, merge, normalize, profiles
+from dropmart.operators import activity, addresses, baskets, checks, deliveries, marts, merge, normalize, profiles
 from dropmart.operators.financials import order_financials as _order_financials
 from dropmart.plans import incremental, jobs, keyed_load, restatement
 from dropmart.schemas import NORMALIZED_SCHEMAS, ORDER_ITEM_SCHEMA, ORDERS_SCHEMA
@@ -200,6 +200,17 @@ def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.customer_retention(merge.merge_orders(read_loaded(spark, folder).orders, _export(spark, folder)))
 
 
+def trailing_active_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Store a summary per store and day of all headers to date, and answer every period from these."""
+    target = new_run_folder(spark, "daily-activity")
+    write_table(activity.daily_summaries(merge.merge_orders(read_loaded(spark, folder).orders, _export(spark, folder))), target)
+    return activity.trailing_active(spark.read.schema(activity.SUMMARY_SCHEMA).parquet(target))
+
+
+def store_peak_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    return deliveries.store_peak_deliveries(merge.merge_orders(read_loaded(spark, folder).orders, _export(spark, folder)))
+
+
 def late_rows_report(spark: SparkSession, folder: str) -> DataFrame:
     return merge.late_rows_report(_export(spark, folder), read_loaded(spark, folder).orders)
 

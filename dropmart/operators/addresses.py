@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from dropmart.functions.calendar import day_parts
 from dropmart.functions.text import city
 from dropmart.operators.financials import order_financials
-from dropmart.operators.joins import fits_broadcast
+from dropmart.operators.joins import if_small, spread_join
 from dropmart.operators.marts import DAY_STORE_KEYS, store_measures
 from dropmart.sources.tables import Tables
 
@@ -53,8 +53,7 @@ def with_address_in_force(headers: DataFrame, periods: DataFrame) -> DataFrame:
 
     Headers without a creation time get the last address.
     """
-    small = F.broadcast(periods) if fits_broadcast(periods) else periods
-    h, p = headers.alias("h"), small.alias("p")
+    h, p = headers.alias("h"), if_small(periods).alias("p")
     started = F.col("p.since").isNull() | (F.col("h.created_at") >= F.col("p.since"))
     ended = F.col("p.until").isNotNull() & (F.col("h.created_at") >= F.col("p.until"))
     during = F.when(F.col("h.created_at").isNull(), F.col("p.until").isNull()).otherwise(started & ~ended)
@@ -64,6 +63,6 @@ def with_address_in_force(headers: DataFrame, periods: DataFrame) -> DataFrame:
 def mart_orders_address_in_force(tables: Tables, export: DataFrame) -> DataFrame:
     """Daily store mart that books each header once, under the address in force when it was created."""
     periods = address_periods(export, tables.store)
-    rows = tables.orders.join(order_financials(tables.orders, tables.order_item), "order_id")
+    rows = spread_join(tables.orders, order_financials(tables.orders, tables.order_item), "order_id")
     rows = with_address_in_force(rows, periods).withColumn("city", city("address"))
     return store_measures(rows.withColumns(day_parts("created_at")), DAY_STORE_KEYS)

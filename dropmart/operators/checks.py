@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dropmart.operators.joins import fits_broadcast
 from dropmart.schemas import (
     DECLARED_KEYS,
     EXPORT_COLUMNS,
@@ -94,6 +95,15 @@ def column_limit_violations(tables: Tables) -> DataFrame:
     return _union_all([_rule_rows(frames[t], t, r) for t, r in rules.items()])
 
 
+def _without(rows: DataFrame, dim: DataFrame, key: str) -> DataFrame:
+    """``rows`` whose ``key`` no row of the dimension has. A small dimension goes to the rows, which then stay in place."""
+    known = dim.select(key).distinct()
+    if fits_broadcast(known):
+        return rows.join(F.broadcast(known), key, "left_anti")
+    # NULL keys can never match; they bypass the anti join's shuffle.
+    return rows.where(F.col(key).isNull()).unionByName(rows.where(F.col(key).isNotNull()).join(known, key, "left_anti"))
+
+
 def unmatched_keys_report(tables: Tables) -> DataFrame:
     """Headers and lines the inner-join marts drop for lack of a matching row.
 
@@ -106,14 +116,9 @@ def unmatched_keys_report(tables: Tables) -> DataFrame:
     header_orders = headers.select("order_id").distinct()
     issues = {
         "header_without_line": headers.join(line_orders, "order_id", "left_anti"),
-        # NULL store ids can never match; they bypass the anti join's shuffle.
-        "header_without_store": headers.where(F.col("store_id").isNull()).unionByName(
-            headers.where(F.col("store_id").isNotNull()).join(
-                tables.store.select("store_id").distinct(), "store_id", "left_anti"
-            )
-        ),
+        "header_without_store": _without(headers, tables.store, "store_id"),
         "line_without_header": lines.join(header_orders, "order_id", "left_anti"),
-        "line_without_item": lines.join(tables.item.select("item_id").distinct(), "item_id", "left_anti"),
+        "line_without_item": _without(lines, tables.item, "item_id"),
     }
     return _union_all(
         [

@@ -23,7 +23,7 @@ from dropmart.functions.calendar import day_parts
 from dropmart.functions.money import fitted, line_value, ratio2, round2
 from dropmart.functions.text import city, city_or_null
 from dropmart.operators.financials import order_financials
-from dropmart.operators.joins import join_dimension, left_join
+from dropmart.operators.joins import join_dimension, spread_join
 from dropmart.schemas import SERVICE_ERROR_REASONS
 from dropmart.sources.tables import Tables
 
@@ -64,12 +64,8 @@ def store_rows(tables: Tables, keep_unmatched: bool = False, headers: DataFrame
     headers = (tables.orders if headers is None else headers).select(*_HEADER_COLUMNS)
     financials = order_financials(tables.orders, tables.order_item)
     stores = store_cities(tables.store, keep_unmatched)
-    if keep_unmatched:
-        rows = left_join(headers, financials, "order_id")
-        rows = join_dimension(rows, stores, "store_id", "left")
-    else:
-        rows = headers.join(financials, "order_id")
-        rows = join_dimension(rows, stores, "store_id", "inner")
+    how = "left" if keep_unmatched else "inner"
+    rows = join_dimension(spread_join(headers, financials, "order_id", how), stores, "store_id", how)
     return rows.withColumns(day_parts("created_at"))
 
 
@@ -173,7 +169,7 @@ def item_rows(tables: Tables, keep_unmatched: bool = False) -> DataFrame:
     stores = store_cities(tables.store, keep_unmatched)
     catalog = tables.item.select(*ITEM_KEYS)
     if keep_unmatched:
-        rows = left_join(lines, headers, "order_id")
+        rows = spread_join(lines, headers, "order_id", "left")
         # A line without a header still counts once, under NULL keys.
         rows = rows.withColumn("header_rows", F.coalesce(F.col("header_rows"), F.lit(1)))
         rows = join_dimension(rows, stores, "store_id", "left")

@@ -14,9 +14,12 @@ from datetime import datetime
 from decimal import Decimal as D
 
 import duckdb
+import pytest
+from pyspark.sql import functions as F
 
 from dropmart.expected_sql import expected_sql
 from dropmart.operators import marts
+from dropmart.operators.joins import HOT_ROWS_KEY, spread_join
 from dropmart.operators.normalize import normalize
 from dropmart.schemas import EXPORT_SCHEMA
 from dropmart.sources.tables import Tables
@@ -45,7 +48,15 @@ def _norm(row):
     return tuple((v.normalize() if v != 0 else D(0)) if isinstance(v, D) else v for v in row)
 
 
-def test_hot_order_matches_pairwise_sql(spark):
+@pytest.fixture(params=["1000000", "7"])
+def most_rows(spark, request):
+    """The usual bound on the rows of one key in a task, and one that the hot order exceeds."""
+    spark.conf.set(HOT_ROWS_KEY, request.param)
+    yield
+    spark.conf.unset(HOT_ROWS_KEY)
+
+
+def test_hot_order_matches_pairwise_sql(spark, most_rows):
     folder = tempfile.mkdtemp(prefix="run-")
     export = os.path.join(folder, "export")
     spark.createDataFrame(_rows(), EXPORT_SCHEMA).write.parquet(export)
@@ -62,6 +73,38 @@ def test_hot_order_matches_pairwise_sql(spark):
     tables = Tables(orders=t["orders"], order_item=t["order_item"], store=t["store"], item=t["item"])
     assert t["orders"].where("order_id = 1").count() == 50
     assert t["order_item"].where("order_id = 1").count() == 2000
-    for name, df in {"mart_orders": marts.mart_orders(tables), "mart_items": marts.mart_items(tables)}.items():
+    found = {
+        "mart_orders": marts.mart_orders(tables),
+        "mart_items": marts.mart_items(tables),
+        "mart_orders_keep_unmatched": marts.mart_orders(tables, keep_unmatched=True),
+        "mart_items_keep_unmatched": marts.mart_items(tables, keep_unmatched=True),
+    }
+    for name, df in found.items():
         expected = Counter(map(_norm, con.sql(expected_sql(name)).fetchall()))
         assert Counter(map(_norm, df.collect())) == expected, name
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_hot_key_is_spread_over_tasks(spark, how):
+    headers = spark.range(400_000).select(F.when(F.col("id") % 10 > 0, F.lit(5)).alias("order_id"), "id")
+    headers = headers.unionByName(spark.range(20).select((F.col("id") + 10).alias("order_id"), "id"))
+    # Totals per order are already partitioned by order_id.
+    totals = headers.where("order_id != 12").groupBy("order_id").agg(F.count("*").alias("n"))
+    settings = {HOT_ROWS_KEY: "50000", "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        joined = spread_join(headers, totals, "order_id", how)
+        assert joined.columns == ["order_id", "id", "n"]
+        tasks = joined.groupBy("order_id", F.spark_partition_id().alias("task")).agg(F.count("*").alias("rows"), F.max("n").alias("n"))
+        rows = tasks.collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    hot = [row for row in rows if row.order_id == 5]
+    assert sum(row.rows for row in hot) == 360_000 and {row.n for row in hot} == {360_000}
+    assert len(hot) > 2 and max(row.rows for row in hot) < 250_000
+    without_key = [row for row in rows if row.order_id is None]
+    assert (len(without_key) > 4 and sum(row.rows for row in without_key) == 40_000) if how == "left" else not without_key
+    assert sum(row.rows for row in rows if row.order_id == 12) == (how == "left")

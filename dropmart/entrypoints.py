@@ -12,9 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dropmart.operators import activity, addresses, baskets, checks, deliveries, marts, merge, normalize, profiles
+from dropmart.operators import activity, addresses, baskets, checks, deliveries, links, marts, merge, normalize, profiles
 from dropmart.operators.financials import order_financials as _order_financials
-from dropmart.plans import incremental, jobs, keyed_load, restatement
+from dropmart.plans import buckets, incremental, jobs, keyed_load, restatement
 from dropmart.schemas import NORMALIZED_SCHEMAS, ORDER_ITEM_SCHEMA, ORDERS_SCHEMA
 from dropmart.sources.export import conform_export, read_export
 from dropmart.sources.storage import new_run_folder, write_table
@@ -207,6 +207,11 @@ def trailing_active_customers(spark: SparkSession, folder: str) -> DataFrame:
     return activity.trailing_active(spark.read.schema(activity.SUMMARY_SCHEMA).parquet(target))
 
 
+def linked_customers(spark: SparkSession, folder: str) -> DataFrame:
+    users = merge.merge_entity(read_loaded(spark, folder).users, _export(spark, folder), "users")
+    return links.linked_customers(users)
+
+
 def store_peak_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return deliveries.store_peak_deliveries(merge.merge_orders(read_loaded(spark, folder).orders, _export(spark, folder)))
 
@@ -300,6 +305,13 @@ def create_tables_if_absent(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.create_tables_if_absent(spark, target, prefix=f"{target.rsplit('-', 1)[-1][:12]}_")
 
 
+def mart_orders_from_buckets(spark: SparkSession, folder: str) -> DataFrame:
+    """Store headers and lines in buckets by order and build the daily store mart from them."""
+    target = new_run_folder(spark, "bucketed")
+    prefix = f"{target.rsplit('-', 1)[-1][:12]}_"
+    return marts.mart_orders(buckets.store_in_buckets(spark, read_loaded(spark, folder), target, buckets=8, prefix=f"b{prefix}"))
+
+
 def write_marts_partitioned(spark: SparkSession, folder: str) -> DataFrame:
     target = new_run_folder(spark, "write_marts_partitioned")
     return jobs.write_marts_partitioned(spark, read_loaded(spark, folder), target)

@@ -22,9 +22,3 @@ def day_parts(ts: str | Column = "created_at") -> dict[str, Column]:
         "month": F.month(t).cast("int"),
         "day": F.dayofmonth(t).cast("int"),
     }
-
-
-def month_parts(ts: str | Column = "created_at") -> dict[str, Column]:
-    """Year and month as integers; NULL for a NULL time."""
-    parts = day_parts(ts)
-    return {"year": parts["year"], "month": parts["month"]}

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dropmart.operators import activity, addresses, baskets, checks, deliveries, links, marts, merge, normalize, profiles
+from dropmart.operators import activity, addresses, baskets, checks, deliveries, demand, links, marts, merge, normalize, profiles
 from dropmart.operators.financials import order_financials as _order_financials
 from dropmart.plans import buckets, incremental, jobs, keyed_load, restatement
 from dropmart.schemas import NORMALIZED_SCHEMAS, ORDER_ITEM_SCHEMA, ORDERS_SCHEMA
@@ -216,6 +216,10 @@ def store_peak_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return deliveries.store_peak_deliveries(merge.merge_orders(read_loaded(spark, folder).orders, _export(spark, folder)))
 
 
+def store_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return demand.store_demand_forecast(merge.merge_orders(read_loaded(spark, folder).orders, _export(spark, folder)))
+
+
 def late_rows_report(spark: SparkSession, folder: str) -> DataFrame:
     return merge.late_rows_report(_export(spark, folder), read_loaded(spark, folder).orders)
 

@@ -87,7 +87,7 @@ def replace_partitions(rows: DataFrame, path: str, keys: tuple[str, ...], touche
     overwrite_partitions(rows, path, keys)
     spark, filled = rows.sparkSession, rows.select(*keys).distinct()
     empty = spark.createDataFrame([], rows.drop(*keys).schema)
-    for left in _on_days(touched, filled, "left_anti", keys).collect():
+    for left in on_days(touched, filled, "left_anti", keys).collect():
         parts = "/".join(f"{key}={NULL_PARTITION if left[key] is None else left[key]}" for key in keys)
         write_table(empty, f"{path.rstrip('/')}/{parts}")
 
@@ -151,7 +151,7 @@ def initialize_state(spark: SparkSession, tables: Tables, state: str, kept_marts
         write_table(getattr(marts, mart)(stored), _path(state, mart), DAY_PARTITIONS)
 
 
-def _on_days(df: DataFrame, days: DataFrame, how: str, keys: tuple[str, ...] = DAY_PARTITIONS) -> DataFrame:
+def on_days(df: DataFrame, days: DataFrame, how: str, keys: tuple[str, ...] = DAY_PARTITIONS) -> DataFrame:
     """Semi or anti join on the day columns, NULL matching NULL."""
     d = F.broadcast(days) if fits_broadcast(days) else days
     left, right = df.alias("l"), d.alias("r")
@@ -211,7 +211,7 @@ def day_rows(tables: Tables, days: DataFrame, mart: str = "mart_orders") -> Data
     Only headers created on those days feed rows; their orders' other headers
     and lines still count where the mart's joins use them.
     """
-    day_headers = _on_days(tables.orders.withColumns(day_parts("created_at")), days, "left_semi").drop(
+    day_headers = on_days(tables.orders.withColumns(day_parts("created_at")), days, "left_semi").drop(
         *DAY_PARTITIONS
     )
     touched = day_headers.select("order_id").distinct()
@@ -307,7 +307,7 @@ def refresh_incremental(
         if mart not in kept_marts:
             continue
         mart_days = materialize(days.distinct(), f"{staging}/{mart}_days")
-        needed = _collected_homes(_on_days(seen.where("kind = 'day'"), mart_days, "left_semi"))
+        needed = _collected_homes(on_days(seen.where("kind = 'day'"), mart_days, "left_semi"))
         scoped = {
             name: stored.where(_is_among(HOME, needed - touched)).unionByName(staged.where(_is_among(HOME, needed & touched))).drop(HOME)
             for name, stored, staged in (("orders", orders, staged_orders), ("order_item", lines, staged_lines))

@@ -4,7 +4,9 @@ A ``foreachBatch`` query does three things per micro-batch:
 
 1. stages the batch's normalized rows under ``staged/<table>/batch_id=<n>``,
    replacing that batch's folder, so a batch replayed after a failure
-   rewrites the same rows instead of adding them again;
+   rewrites the same rows instead of adding them again. Headers and lines are
+   partitioned by the range of their order's id, and the small table ``appearances``
+   tells in which ranges each day, store and item appears;
 2. works out the creation days the batch can change: every day holding a
    header of an order that has rows in the batch, and every day holding a
    header at a store or (for the item mart) a line of an item that received
@@ -13,6 +15,9 @@ A ``foreachBatch`` query does three things per micro-batch:
    distinct unions over all batches) and overwrites only their partitions
    of the marts, stored by year, month and day.
 
+Both steps read only the ranges of orders that they need. Order ids mostly grow with
+time, so a batch of recent orders doesn't read the history.
+
 A late row therefore updates the day it was created on, however late it
 arrives, and the final marts equal a full build over the whole export
 whatever the batch split. Progress is checkpointed, so a restart resumes
@@ -23,60 +28,107 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from dropmart.functions.calendar import day_parts
 from dropmart.operators.normalize import normalize_table
-from dropmart.plans.incremental import refresh_days
-from dropmart.schemas import DEDUPLICATED_TABLES, MART_TABLES, NORMALIZED_SCHEMAS
+from dropmart.plans.incremental import DAY_PARTITIONS, on_days, refresh_days
+from dropmart.schemas import DEDUPLICATED_TABLES, MART_TABLES, NORMALIZED_SCHEMAS, struct
 from dropmart.sources.storage import materialize, write_table
 from dropmart.sources.tables import Tables
 from dropmart.streaming.ingest import read_export_stream
 
 BATCH_COLUMN = "batch_id"
 # The normalized tables the marts read; customers and couriers feed no mart.
-MART_INPUTS = ("orders", "order_item", "store", "item")
+BY_ORDER = ("orders", "order_item")
+ENTITIES = ("store", "item")
+RANGE_COLUMN = "id_range"
+# So many consecutive order ids share a partition. Ids far apart share one too, so that there are at most ``RANGES``.
+RANGE_IDS = 1_000_000
+RANGES = 1000
+APPEARANCES_SCHEMA = struct(f"kind string, id bigint, year int, month int, day int, {RANGE_COLUMN} int")
 
 
 def _staged_path(target: str, name: str) -> str:
     return f"{target.rstrip('/')}/staged/{name}"
 
 
-def read_staged(spark: SparkSession, target: str, name: str, before_batch: int | None = None) -> DataFrame:
-    """A staged normalized table over all batches (or those before ``before_batch``)."""
+def _id_range() -> Column:
+    return F.pmod(F.expr(f"order_id DIV {RANGE_IDS}"), F.lit(RANGES)).cast("int").alias(RANGE_COLUMN)
+
+
+def read_staged(
+    spark: SparkSession, target: str, name: str, before_batch: int | None = None, ranges: list[int] | None = None
+) -> DataFrame:
+    """A staged normalized table over all batches (or those before ``before_batch``).
+
+    ``ranges`` limits headers and lines to the orders of these ranges of ids.
+    """
     schema = NORMALIZED_SCHEMAS[name]
-    with_batch = StructType(schema.fields + [StructField(BATCH_COLUMN, LongType(), True)])
-    stored = spark.read.schema(with_batch).parquet(_staged_path(target, name))
+    partitions = [StructField(BATCH_COLUMN, LongType(), True)]
+    if name in BY_ORDER:
+        partitions.append(StructField(RANGE_COLUMN, IntegerType(), True))
+    stored = spark.read.schema(StructType(schema.fields + partitions)).parquet(_staged_path(target, name))
     if before_batch is not None:
         stored = stored.where(F.col(BATCH_COLUMN) < before_batch)
+    if ranges is not None:
+        stored = stored.where(F.col(RANGE_COLUMN).isin(ranges))
     table = stored.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
     return table.distinct() if name in DEDUPLICATED_TABLES else table
 
 
-def staged_tables(spark: SparkSession, target: str) -> Tables:
-    frames = {name: read_staged(spark, target, name) for name in MART_INPUTS}
-    return Tables(**frames)
+def staged_tables(spark: SparkSession, target: str, ranges: list[int] | None = None) -> Tables:
+    """The tables that the marts read, with the orders of some ``ranges`` of ids or all."""
+    return Tables(
+        **{name: read_staged(spark, target, name, ranges=ranges) for name in BY_ORDER},
+        **{name: read_staged(spark, target, name) for name in ENTITIES},
+    )
+
+
+def _appearances(headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """In which ranges of order ids each creation day, store and item appears."""
+    no_day = {name: F.lit(None).cast("int") for name in DAY_PARTITIONS}
+    found = {
+        "day": (headers, F.lit(None).cast("bigint"), day_parts("created_at")),
+        "store": (headers, F.col("store_id"), no_day),
+        "item": (lines, F.col("item_id"), no_day),
+    }
+    seen = [
+        rows.select(F.lit(kind).alias("kind"), key.alias("id"), *[c.alias(k) for k, c in day.items()], _id_range()).distinct()
+        for kind, (rows, key, day) in found.items()
+    ]
+    return reduce(DataFrame.unionByName, seen)
 
 
 def _stage(batch: DataFrame, batch_id: int, target: str) -> None:
-    for name in MART_INPUTS:
-        write_table(normalize_table(batch, name), f"{_staged_path(target, name)}/{BATCH_COLUMN}={batch_id}")
+    def write(rows: DataFrame, name: str, *partitions: str) -> None:
+        write_table(rows, f"{_staged_path(target, name)}/{BATCH_COLUMN}={batch_id}", partitions)
+
+    headers, lines = (normalize_table(batch, name) for name in BY_ORDER)
+    for name, rows in zip(BY_ORDER, (headers, lines), strict=True):
+        write(rows.select("*", _id_range()), name, RANGE_COLUMN)
+    for name in ENTITIES:
+        write(normalize_table(batch, name), name)
+    write(_appearances(headers, lines), "appearances")
+
+
+def _new_ids(spark: SparkSession, target: str, batch: DataFrame, name: str, batch_id: int) -> DataFrame:
+    """Ids of the stores or items that have a row in this batch that no earlier batch staged."""
+    rows = normalize_table(batch, name).exceptAll(read_staged(spark, target, name, before_batch=batch_id))
+    return materialize(rows.select(f"{name}_id").distinct(), f"{_staged_path(target, f'new_{name}')}/{BATCH_COLUMN}={batch_id}")
 
 
-def _new_rows(spark: SparkSession, target: str, batch: DataFrame, name: str, batch_id: int) -> DataFrame:
-    """Rows of entity ``name`` in this batch that no earlier batch staged."""
-    rows = normalize_table(batch, name)
-    return rows.exceptAll(read_staged(spark, target, name, before_batch=batch_id)).distinct()
+def _collected_ranges(rows: DataFrame) -> list[int]:
+    """The distinct ranges of order ids in ``rows``, at most ``RANGES``."""
+    return sorted(row[0] for row in rows.select(RANGE_COLUMN).distinct().collect())
 
 
-def batch_days(spark: SparkSession, target: str, batch: DataFrame, batch_id: int, tables: Tables) -> DataFrame:
+def batch_days(batch: DataFrame, new_stores: DataFrame, new_items: DataFrame, tables: Tables) -> DataFrame:
     """Creation days whose mart rows this micro-batch can change."""
     ids = batch.where(F.col("order_id").isNotNull()).select("order_id").distinct()
-    new_stores = _new_rows(spark, target, batch, "store", batch_id).select("store_id").distinct()
-    new_items = _new_rows(spark, target, batch, "item", batch_id).select("item_id").distinct()
     orders_with_new_items = tables.order_item.join(new_items, "item_id", "left_semi").select("order_id").distinct()
     sources = [
         tables.orders.join(ids, "order_id", "left_semi"),
@@ -94,11 +146,18 @@ def process_batch(
     batch = batch.persist()
     try:
         _stage(batch, batch_id, target)
-        tables = staged_tables(spark, target)
+        seen = spark.read.schema(APPEARANCES_SCHEMA).parquet(_staged_path(target, "appearances"))
+        new = {name: _new_ids(spark, target, batch, name, batch_id) for name in ENTITIES}
+        touched = batch.where("order_id IS NOT NULL").select(_id_range())
+        for name, ids in new.items():
+            shown = seen.where(F.col("kind") == name).join(ids.toDF("id"), "id", "left_semi")
+            touched = touched.unionByName(shown.select(RANGE_COLUMN))
+        tables = staged_tables(spark, target, _collected_ranges(touched))
         days = materialize(
-            batch_days(spark, target, batch, batch_id, tables),
-            f"{target.rstrip('/')}/staged/days/{BATCH_COLUMN}={batch_id}",
+            batch_days(batch, new["store"], new["item"], tables),
+            f"{_staged_path(target, 'days')}/{BATCH_COLUMN}={batch_id}",
         )
+        tables = staged_tables(spark, target, _collected_ranges(on_days(seen.where("kind = 'day'"), days, "left_semi")))
         for mart in marts:
             staging = f"{target.rstrip('/')}/staged/{mart}_rows/{BATCH_COLUMN}={batch_id}"
             refresh_days(spark, tables, days, f"{target.rstrip('/')}/{mart}", mart, staging)

@@ -5,11 +5,14 @@ from __future__ import annotations
 from collections import Counter
 from datetime import datetime
 
+import pytest
+
 from dropmart.operators import marts
 from dropmart.operators.normalize import normalize
 from dropmart.plans.incremental import read_day_partitioned
 from dropmart.schemas import EXPORT_SCHEMA
 from dropmart.sources.tables import Tables
+from dropmart.streaming import marts as streaming_marts
 from dropmart.streaming.ingest import await_all, read_sink, start_normalized_stream
 from dropmart.streaming.marts import start_mart_stream
 from edge_export import export_rows, rows_of
@@ -58,7 +61,9 @@ def test_restart_resumes_without_loss_or_duplicates(spark, scratch):
         assert Counter(read_sink(spark, target, name).collect()) == Counter(expected[name].collect()), name
 
 
-def test_streamed_marts_equal_batch_marts(spark, scratch):
+@pytest.mark.parametrize("range_ids", [1, streaming_marts.RANGE_IDS])
+def test_streamed_marts_equal_batch_marts(spark, scratch, monkeypatch, range_ids):
+    monkeypatch.setattr(streaming_marts, "RANGE_IDS", range_ids)
     source, target, checkpoint = f"{scratch}/source", f"{scratch}/marts", f"{scratch}/checkpoint"
     _files(spark, source, _groups())
     query = start_mart_stream(spark, source, target, checkpoint, max_files_per_trigger=1)
@@ -70,3 +75,16 @@ def test_streamed_marts_equal_batch_marts(spark, scratch):
     assert rows_of(read_day_partitioned(spark, f"{target}/mart_items", "mart_items")) == rows_of(
         marts.mart_items(tables)
     )
+
+
+def test_a_batch_reads_only_the_orders_it_can_change(spark, scratch, monkeypatch):
+    monkeypatch.setattr(streaming_marts, "RANGE_IDS", 1)
+    read, staged_tables = [], streaming_marts.staged_tables
+    monkeypatch.setattr(streaming_marts, "staged_tables", lambda *args: read.append(args[2]) or staged_tables(*args))
+    row = dict.fromkeys(EXPORT_SCHEMA.fieldNames())
+    for number in range(3):
+        # Two orders a day, all of one item and at one store.
+        rows = [row | {"order_id": order, "store_id": 1, "item_id": 7, "created_at": datetime(2025, 1, 1 + order // 2)} for order in (2 * number, 2 * number + 1)]
+        batch = spark.createDataFrame([tuple(r.values()) for r in rows], EXPORT_SCHEMA)
+        streaming_marts.process_batch(spark, batch, number, scratch)
+    assert read == [[0, 1], [0, 1], [2, 3], [2, 3], [4, 5], [4, 5]]

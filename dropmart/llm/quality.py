@@ -151,7 +151,7 @@ def classify(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id") -> D
 
 
 def drop_rejected(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """The documents that ``classify`` keeps, in their own columns."""
+    """The documents that ``classify`` keeps, in their own columns. Documents without an id are all kept."""
     rejected = classify(docs, labels, id_column).where("NOT kept").select(F.col(id_column).alias("_rejected"))
     rejected = stored(rejected, "rejected-documents")
     return docs.join(rejected, docs[id_column] == rejected["_rejected"], "left_anti")

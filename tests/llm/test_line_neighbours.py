@@ -37,3 +37,13 @@ def test_edit_similarity_counts_changed_words():
     assert edit_similarity("a b c d e".split(), "a b x d e".split()) == 0.8
     assert edit_similarity([], []) == 1.0
     assert edit_similarity(["a"], []) == 0.0
+
+
+def test_long_lines_meet_however_their_changed_words_lie():
+    """Every fifth word differs, so that few runs of words are the same in both lines."""
+    hashes, letters = shared_hashes(), str.maketrans("0123456789", "abcdefghij")
+    for trial in range(100):
+        words = [f"t{trial}x{i}".translate(letters) for i in range(100)]
+        changed = [f"other{word}" if i % 5 == 4 else word for i, word in enumerate(words)]
+        (one,), (two,) = (line_rows(" ".join(line), hashes, MIN_WORDS) for line in (words, changed))
+        assert set(one[4]) & set(two[4])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import random
 from collections import Counter, defaultdict
 from math import exp, log
@@ -9,6 +10,7 @@ from math import exp, log
 import pytest
 
 from dropmart.llm import quality
+from dropmart.sources.storage import shared_folder
 
 
 def discounts(counts: Counter) -> list[float]:
@@ -61,3 +63,17 @@ def test_perplexities_equal_a_plain_model(spark):
     found = {row.doc_id: row.perplexity for row in quality.perplexities(docs, model).collect() if row.perplexity is not None}
     want = {number: exp(-sum(log(probability(gram)) for gram in trigrams(text)) / len(text.split())) for number, text in enumerate(texts)}
     assert found == pytest.approx(want, rel=1e-5)
+
+
+def test_slices_of_ngrams_give_the_same_and_leave_no_training_tables(spark, monkeypatch):
+    texts = [" ".join(f"w{number * step % 7}" for number in range(30)) for step in range(1, 9)]
+    docs = spark.createDataFrame(enumerate(texts), "doc_id long, text string")
+    tables = lambda: set(glob.glob(f"{shared_folder(spark).removeprefix('file:')}/dropmart/*-counts-*"))
+    before = tables()
+    model = quality.train(docs.where("doc_id < 5"))
+    assert tables() == before
+    scores = lambda: {row.doc_id: row.perplexity for row in quality.perplexities(docs, model).collect()}
+    whole = scores()
+    monkeypatch.setattr(quality, "SHARD_CHARS", 100)
+    monkeypatch.setattr(quality, "BROADCAST_NGRAMS", 3)
+    assert scores() == pytest.approx(whole)

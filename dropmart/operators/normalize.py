@@ -18,14 +18,17 @@ from pyspark.sql import functions as F
 from dropmart.schemas import DEDUPLICATED_TABLES, LOAD_KEYS, NORMALIZED_SCHEMAS, NORMALIZED_TABLES
 
 
-def normalize_table(export: DataFrame, name: str) -> DataFrame:
-    """One normalized table (``users``, ``drivers``, ``store``, ``item``, ``orders`` or ``order_item``)."""
+def normalize_table(export: DataFrame, name: str, repeats: bool = False) -> DataFrame:
+    """One normalized table (``users``, ``drivers``, ``store``, ``item``, ``orders`` or ``order_item``).
+
+    ``repeats`` keeps the repeated rows of every table, for callers that drop them later.
+    """
     schema = NORMALIZED_SCHEMAS[name]
     keys_present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in LOAD_KEYS[name]])
     table = export.where(keys_present).select(
         *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
     )
-    if name in DEDUPLICATED_TABLES:
+    if name in DEDUPLICATED_TABLES and not repeats:
         table = table.distinct()
     return table
 

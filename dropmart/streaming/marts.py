@@ -4,14 +4,15 @@ A ``foreachBatch`` query does three things per micro-batch:
 
 1. stages the batch's normalized rows under ``staged/<table>/batch_id=<n>``,
    replacing that batch's folder, so a batch replayed after a failure
-   rewrites the same rows instead of adding them again. Headers and lines are
+   rewrites the same rows instead of adding them again. A header that an
+   earlier batch staged is left out. Headers and lines are
    partitioned by the range of their order's id, and the small table ``appearances``
    tells in which ranges each day, store and item appears;
 2. works out the creation days the batch can change: every day holding a
    header of an order that has rows in the batch, and every day holding a
    header at a store or (for the item mart) a line of an item that received
    a new dimension row;
-3. recomputes just those days from the staged tables (entity tables read as
+3. recomputes just those days from the staged tables (stores and items read as
    distinct unions over all batches) and overwrites only their partitions
    of the marts, stored by year, month and day.
 
@@ -28,6 +29,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -36,7 +38,7 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 from dropmart.functions.calendar import day_parts
 from dropmart.operators.normalize import normalize_table
 from dropmart.plans.incremental import DAY_PARTITIONS, on_days, refresh_days
-from dropmart.schemas import DEDUPLICATED_TABLES, MART_TABLES, NORMALIZED_SCHEMAS, struct
+from dropmart.schemas import MART_TABLES, NORMALIZED_SCHEMAS, struct
 from dropmart.sources.storage import materialize, write_table
 from dropmart.sources.tables import Tables
 from dropmart.streaming.ingest import read_export_stream
@@ -77,7 +79,7 @@ def read_staged(
     if ranges is not None:
         stored = stored.where(F.col(RANGE_COLUMN).isin(ranges))
     table = stored.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-    return table.distinct() if name in DEDUPLICATED_TABLES else table
+    return table.distinct() if name in ENTITIES else table
 
 
 def staged_tables(spark: SparkSession, target: str, ranges: list[int] | None = None) -> Tables:
@@ -103,16 +105,28 @@ def _appearances(headers: DataFrame, lines: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, seen)
 
 
+def _new_headers(batch: DataFrame, batch_id: int, target: str) -> DataFrame:
+    """The batch's distinct headers that no earlier batch staged."""
+    ranges = _collected_ranges(batch.where("order_id IS NOT NULL").select(_id_range()))
+    try:
+        staged = read_staged(batch.sparkSession, target, "orders", before_batch=batch_id, ranges=ranges)
+    except AnalysisException:  # no batch was staged yet
+        return normalize_table(batch, "orders")
+    # Repeats go before the shuffle, unlike in a join of the two sides.
+    both = normalize_table(batch, "orders", repeats=True).withColumn("_new", F.lit(True)).unionByName(staged.withColumn("_new", F.lit(False)))
+    return both.groupBy(*staged.columns).agg(F.min("_new").alias("_new")).where("_new").drop("_new")
+
+
 def _stage(batch: DataFrame, batch_id: int, target: str) -> None:
     def write(rows: DataFrame, name: str, *partitions: str) -> None:
         write_table(rows, f"{_staged_path(target, name)}/{BATCH_COLUMN}={batch_id}", partitions)
 
-    headers, lines = (normalize_table(batch, name) for name in BY_ORDER)
-    for name, rows in zip(BY_ORDER, (headers, lines), strict=True):
-        write(rows.select("*", _id_range()), name, RANGE_COLUMN)
+    lines = normalize_table(batch, "order_item")
+    write(lines.select("*", _id_range()), "order_item", RANGE_COLUMN)
+    write(_new_headers(batch, batch_id, target).select("*", _id_range()), "orders", RANGE_COLUMN)
     for name in ENTITIES:
         write(normalize_table(batch, name), name)
-    write(_appearances(headers, lines), "appearances")
+    write(_appearances(normalize_table(batch, "orders", repeats=True), lines), "appearances")
 
 
 def _new_ids(spark: SparkSession, target: str, batch: DataFrame, name: str, batch_id: int) -> DataFrame:

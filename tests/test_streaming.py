@@ -10,7 +10,7 @@ import pytest
 from dropmart.operators import marts
 from dropmart.operators.normalize import normalize
 from dropmart.plans.incremental import read_day_partitioned
-from dropmart.schemas import EXPORT_SCHEMA
+from dropmart.schemas import EXPORT_SCHEMA, NORMALIZED_SCHEMAS
 from dropmart.sources.tables import Tables
 from dropmart.streaming import marts as streaming_marts
 from dropmart.streaming.ingest import await_all, read_sink, start_normalized_stream
@@ -88,3 +88,13 @@ def test_a_batch_reads_only_the_orders_it_can_change(spark, scratch, monkeypatch
         batch = spark.createDataFrame([tuple(r.values()) for r in rows], EXPORT_SCHEMA)
         streaming_marts.process_batch(spark, batch, number, scratch)
     assert read == [[0, 1], [0, 1], [2, 3], [2, 3], [4, 5], [4, 5]]
+
+
+def test_marts_stage_a_header_that_comes_in_several_batches_once(spark, scratch):
+    source, target = f"{scratch}/source", f"{scratch}/marts"
+    _files(spark, source, _groups())
+    start_mart_stream(spark, source, target, f"{scratch}/checkpoint", ("mart_orders",), max_files_per_trigger=1).awaitTermination()
+    schema = NORMALIZED_SCHEMAS["orders"]
+    staged = spark.read.schema(schema).parquet(f"{target}/staged/orders").select(*schema.fieldNames())
+    expected = normalize(_whole(spark))["orders"]
+    assert Counter(staged.collect()) == Counter(expected.collect())
